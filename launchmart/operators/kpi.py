@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from launchmart.functions.columns import days_between, precision_rank, safe_ratio, wilson_bounds
 from launchmart.operators.sequence import number_within, previous_within, running_sum_within
+from launchmart.session import materialize
 
 OUTCOME_COUNTS = (
     ("successes", "success"),
@@ -53,15 +54,19 @@ def flight_numbers(scoped: DataFrame, unit: str = "config_id") -> DataFrame:
     Flights are launches with a known outcome and a launch time, numbered by
     ``net`` then ``launch_id``. ``days_since_previous`` is null for flight 1;
     ``days_since_first`` is 0 for it. Other in-scope launches stay with null
-    numbers. Numbering is skew-safe (see ``number_within``).
+    numbers. Numbering is skew-safe (see ``number_within``). The in-scope
+    projection and the numbered flights each feed several branches, so they
+    are materialized once instead of being recomputed from bronze per branch.
     """
-    base = scoped.where(F.col("in_scope") & F.col(unit).isNotNull()).select(
-        "launch_id", unit, "net", "outcome", "is_outcome_known"
+    base = materialize(
+        scoped.where(F.col("in_scope") & F.col(unit).isNotNull()).select(
+            "launch_id", unit, "net", "outcome", "is_outcome_known"
+        )
     )
     is_flight = F.col("is_outcome_known") & F.col("net").isNotNull()
     flights = base.where(is_flight).drop("is_outcome_known")
     others = base.where(~is_flight).drop("is_outcome_known")
-    numbered = number_within(flights, unit, ["net", "launch_id"], F.to_date("net"), "flight_number")
+    numbered = materialize(number_within(flights, unit, ["net", "launch_id"], F.to_date("net"), "flight_number"))
     with_prev = previous_within(numbered, unit, "flight_number", ["net"])
     firsts = flights.groupBy(unit).agg(F.min("net").alias("_first_net"))
     out = with_prev.join(firsts, unit, "left").select(

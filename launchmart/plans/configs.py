@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from launchmart.operators import configs as C
 from launchmart.operators.launches import seed_classes
 from launchmart.plans.launches import current_launches, scoped, silver_launches
-from launchmart.session import fresh_dir
+from launchmart.session import fresh_dir, materialize
 from launchmart.sources.seed import export_worksheet, read_worksheet
 from launchmart.sources.tables import LAUNCHER_CONFIGS, VEHICLE_SEED, read_table
 
@@ -235,10 +235,11 @@ def seed_class_suggestions(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("is_placeholder"), F.lit(False)).alias("placeholder"),
         orbit_mix.alias("orbit_mix"),
     )
+    profiles = materialize(profiles)
     keys = ["capacity_state", "has_apogee", "placeholder", "orbit_mix"]
     seed = read_table(spark, root, VEHICLE_SEED)
     classes = seed_classes(seed).where(F.col("vehicle_class") != "unclassified")
-    curated = profiles.join(classes, "config_id", "inner")
+    curated = materialize(profiles.join(classes, "config_id", "inner"))
     per_class = curated.groupBy(*keys, "vehicle_class").agg(F.count(F.lit(1)).alias("_n"))
     by_profile = Window.partitionBy(*keys)
     best = (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from launchmart.functions.columns import decade_of, is_outcome_known, normalized_name, outcome_of
 from launchmart.plans.configs import config_dimension
 from launchmart.plans.launches import scoped, silver_launches
+from launchmart.session import materialize
 from launchmart.sources.tables import LAUNCH_ORBITS, LAUNCH_STATUSES, read_table
 
 NULL_LAST = 9223372036854775807
@@ -121,7 +122,7 @@ def gold_dim_status(spark: SparkSession, root: str) -> DataFrame:
 def gold_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day from the first to the last launch date, with launch counts."""
     days = silver_launches(spark, root).where(F.col("net").isNotNull()).select(F.to_date("net").alias("date"))
-    counts = days.groupBy("date").agg(F.count(F.lit(1)).alias("launches"))
+    counts = materialize(days.groupBy("date").agg(F.count(F.lit(1)).alias("launches")))
     lo = counts.agg(F.min("date")).scalar()
     hi = counts.agg(F.max("date")).scalar()
     spine = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("date"))

@@ -14,6 +14,7 @@ from launchmart.functions.columns import decade_of, safe_ratio
 from launchmart.operators import kpi
 from launchmart.operators.flatten import STAGING_COLUMNS
 from launchmart.operators.launches import cast_silver, dedupe_latest, scope_launches
+from launchmart.session import materialize
 from launchmart.sources.tables import BRONZE_LAUNCHES, VEHICLE_SEED, read_table
 
 FOCUS_CONFIG_ID = "1"
@@ -85,7 +86,7 @@ def reliability_by_flight(spark: SparkSession, root: str) -> DataFrame:
 
 def reliability_survival_curve(spark: SparkSession, root: str, streak: int = SURVIVAL_STREAK) -> DataFrame:
     """Kaplan-Meier curve of flights needed before a first run of ``streak`` straight successes."""
-    sc = scoped(spark, root)
+    sc = materialize(scoped(spark, root).select("launch_id", "config_id", "net", "outcome", "is_outcome_known", "in_scope"))
     vehicles = sc.where(F.col("in_scope") & F.col("config_id").isNotNull()).select("config_id").distinct()
     flights = kpi.flight_numbers(sc, "config_id")
     return kpi.survival_curve(kpi.streak_durations(flights, vehicles, "config_id", streak))
@@ -119,7 +120,7 @@ def focus_vehicle_standing(spark: SparkSession, root: str, focus: str = FOCUS_CO
     The field is summarised by scalar subqueries (vehicle count, the median of
     the other vehicles, how many rate higher), so no join is needed.
     """
-    rel = vehicle_reliability(spark, root).where(F.col("success_rate").isNotNull())
+    rel = materialize(vehicle_reliability(spark, root).where(F.col("success_rate").isNotNull()))
     me = rel.where(F.col("config_id") == focus).select("config_id", "n", "success_rate")
     mine = me.select("success_rate").scalar()
     vehicles = rel.agg(F.count(F.lit(1))).scalar()
@@ -143,7 +144,7 @@ def _in_scope_flights(spark: SparkSession, root: str) -> DataFrame:
 def launch_cadence_monthly(spark: SparkSession, root: str) -> DataFrame:
     """In-scope launches per calendar month, empty months as zero, month-or-finer dates only."""
     kept = kpi.keep_precision(_in_scope_flights(spark, root), "Month", include_coarse=False)
-    counts = kept.groupBy(F.trunc("net", "month").alias("month")).agg(F.count(F.lit(1)).alias("launches"))
+    counts = materialize(kept.groupBy(F.trunc("net", "month").alias("month")).agg(F.count(F.lit(1)).alias("launches")))
     span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
     return spine.join(counts, "month", "left").select(
@@ -156,7 +157,9 @@ def launch_cadence_yearly_by_provider(spark: SparkSession, root: str) -> DataFra
     kept = kpi.keep_precision(
         _in_scope_flights(spark, root).where(F.col("provider_id").isNotNull()), "Year", include_coarse=True
     )
-    counts = kept.groupBy("provider_id", F.year("net").alias("year")).agg(F.count(F.lit(1)).alias("launches"))
+    counts = materialize(
+        kept.groupBy("provider_id", F.year("net").alias("year")).agg(F.count(F.lit(1)).alias("launches"))
+    )
     lo = counts.agg(F.min("year")).scalar()
     hi = counts.agg(F.max("year")).scalar()
     grid = counts.select("provider_id").distinct().select("provider_id", F.explode(F.sequence(lo, hi)).alias("year"))
@@ -226,9 +229,10 @@ def coarse_date_share_by_decade(spark: SparkSession, root: str) -> DataFrame:
 def in_scope_orbit_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """In-scope launches per orbit, the no-orbit launches as their own row, with coverage."""
     s = scoped(spark, root).where("in_scope")
-    counts = s.groupBy("orbit_name").agg(F.count(F.lit(1)).alias("launches"))
-    total = s.agg(F.count(F.lit(1))).scalar()
-    covered = s.agg(F.count_if(F.col("orbit_name").isNotNull() & (F.col("orbit_name") != "Unknown"))).scalar()
+    counts = materialize(s.groupBy("orbit_name").agg(F.count(F.lit(1)).alias("launches")))
+    total = counts.agg(F.sum("launches")).scalar()
+    known = F.col("orbit_name").isNotNull() & (F.col("orbit_name") != "Unknown")
+    covered = counts.agg(F.coalesce(F.sum(F.when(known, F.col("launches"))), F.lit(0))).scalar()
     return counts.select(
         "orbit_name",
         "launches",

@@ -14,7 +14,7 @@ from launchmart.functions.columns import days_between, integer_from_text, parse_
 from launchmart.operators import profile
 from launchmart.operators.flatten import STAGING_COLUMNS, flatten_records
 from launchmart.plans.launches import bronze, scoped
-from launchmart.session import fresh_dir
+from launchmart.session import fresh_dir, materialize
 from launchmart.sources import pages as P
 from launchmart.sources.archive import archive_pages as write_archive
 from launchmart.sources.archive import read_archive
@@ -94,15 +94,21 @@ def page_parse_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_completeness(spark: SparkSession, root: str) -> DataFrame:
-    """Per fetch run: records against the reported count, count drift and missing pages."""
+    """Per fetch run: records against the reported count, count drift and missing pages.
+
+    Bodies are parsed once into a narrow per-page table (counts and record
+    ids), which the three summaries then read.
+    """
     parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
-    pages = parsed.select(
-        "ingest_date",
-        "page_number",
-        "is_valid",
-        F.when(F.col("is_valid"), integer_from_text("count_text", "bigint")).alias("cnt"),
-        F.when(F.col("is_valid"), F.size("results")).alias("n"),
-        "results",
+    pages = materialize(
+        parsed.select(
+            "ingest_date",
+            "page_number",
+            "is_valid",
+            F.when(F.col("is_valid"), integer_from_text("count_text", "bigint")).alias("cnt"),
+            F.when(F.col("is_valid"), F.size("results")).alias("n"),
+            F.when(F.col("is_valid"), F.col("results.id")).alias("ids"),
+        )
     )
     per_run = pages.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -115,7 +121,7 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     )
     ids = (
         pages.where("is_valid")
-        .select("ingest_date", F.explode("results.id").alias("id"))
+        .select("ingest_date", F.explode("ids").alias("id"))
         .groupBy("ingest_date")
         .agg(F.count_distinct("id").alias("distinct_ids"))
     )
@@ -145,11 +151,9 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_ids_by_run(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct launch ids received per fetch run."""
     parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
-    ids = parsed.where("is_valid").select("ingest_date", F.explode("results.id").alias("id"))
-    valid_runs = parsed.where("is_valid").select("ingest_date").distinct()
-    est = ids.groupBy("ingest_date").agg(F.approx_count_distinct("id", 0.01).cast("double").alias("approx_distinct_ids"))
-    return valid_runs.join(est, "ingest_date", "left").select(
-        "ingest_date", F.coalesce("approx_distinct_ids", F.lit(0.0)).alias("approx_distinct_ids")
+    ids = parsed.where("is_valid").select("ingest_date", F.explode_outer("results.id").alias("id"))
+    return ids.groupBy("ingest_date").agg(
+        F.approx_count_distinct("id", 0.01).cast("double").alias("approx_distinct_ids")
     )
 
 

@@ -27,17 +27,20 @@ def _rule_name(rule: str, column: str) -> str:
 def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Violations per rule, every rule reported even with zero violations.
 
-    Bronze rules read bronze once (uniqueness through one grouped count);
+    Bronze rules read bronze once (one grouped count per key gives both the
+    null keys and the repeated ones);
     silver rules read the typed launches once, with the two fixed-size code
     lookups broadcast and the seed reduced to its distinct ids before the
     join. All counts of one table come from a single aggregate.
     """
-    b = bronze(spark, root)
-    per_key = b.where(F.col("launch_id").isNotNull()).groupBy("launch_id").agg(F.count(F.lit(1)).alias("_n"))
-    nulls = b.agg(F.count_if(F.col("launch_id").isNull())).scalar()
-    dupes = per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") >= 2, F.col("_n"))), F.lit(0))).scalar()
-    bronze_counts = spark.range(1).select(
-        nulls.alias(_rule_name("not_null", "launch_id")), dupes.alias(_rule_name("unique", "launch_id"))
+    per_key = bronze(spark, root).groupBy("launch_id").agg(F.count(F.lit(1)).alias("_n"))
+    bronze_counts = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("launch_id").isNull(), F.col("_n"))), F.lit(0)).alias(
+            _rule_name("not_null", "launch_id")
+        ),
+        F.coalesce(F.sum(F.when(F.col("launch_id").isNotNull() & (F.col("_n") >= 2), F.col("_n"))), F.lit(0)).alias(
+            _rule_name("unique", "launch_id")
+        ),
     )
 
     s = silver_launches(spark, root)

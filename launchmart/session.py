@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several branches of a job: without
+    it each branch would recompute the whole lineage (for launches, the scan
+    and the shuffle that reduces bronze to current rows). The checkpoint also
+    cuts the lineage, so a lost executor recomputes from the written files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
