@@ -38,6 +38,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, int):
         return v
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
