@@ -113,9 +113,11 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 def normalized_name(name: str | Column) -> Column:
-    """Lower-case, trim, and fold every run of spaces and hyphens into one space."""
-    c = F.lower(F.trim(col_of(name)))
-    return F.regexp_replace(c, r"[ \-]+", " ")
+    """Unicode lower case, outer white space removed, and every run of spaces
+    and hyphens folded into one space. Other punctuation stays, so 'Heron 1'
+    and 'Heron-1' agree while 'Heron 1+' does not."""
+    trimmed = F.regexp_replace(F.lower(col_of(name)), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(trimmed, r"[ \-]+", " ")
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

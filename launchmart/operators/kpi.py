@@ -24,17 +24,21 @@ OUTCOME_COUNTS = (
 )
 
 
-def reliability(scoped: DataFrame, by: str) -> DataFrame:
+def reliability(scoped: DataFrame, by: str | list[str]) -> DataFrame:
     """Outcome counts, rates and Wilson bounds per ``by`` over in-scope launches."""
+    keys = [by] if isinstance(by, str) else list(by)
+    present = F.col("in_scope")
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     counts = (
-        scoped.where(F.col("in_scope") & F.col(by).isNotNull())
-        .groupBy(by)
+        scoped.where(present)
+        .groupBy(*keys)
         .agg(*[F.count_if(F.col("outcome") == o).alias(name) for name, o in OUTCOME_COUNTS])
     )
     n = F.col("successes") + F.col("failures") + F.col("partial_failures")
     low, high = wilson_bounds("successes", "n")
     return counts.withColumn("n", n).select(
-        by,
+        *keys,
         "successes",
         "failures",
         "partial_failures",
@@ -228,3 +232,32 @@ def market_share(df: DataFrame, period: str, by: str, weight: str | None = None)
         (F.col("launches") / F.sum("launches").over(w)).alias("share"),
         F.dense_rank().over(ranked).cast("int").alias("rank"),
     )
+
+
+def success_streaks(flights: DataFrame, unit: str = "config_id") -> DataFrame:
+    """Per vehicle: flights, longest run of straight successes, the run still
+    going at its latest flight, and the number of its last non-success flight.
+
+    A failure or partial failure ends a run. Runs are islands of successes
+    found from running success counts, so no window holds a whole vehicle.
+    """
+    numbered = _outcome_flags(flights.where(F.col("flight_number").isNotNull()))
+    cum = running_sum_within(numbered, unit, "flight_number", ["_s"])
+    longest = (
+        cum.where(F.col("_s") == 1)
+        .groupBy(unit, (F.col("flight_number") - F.col("_s_cum")).alias("_island"))
+        .agg(F.count(F.lit(1)).alias("_len"))
+        .groupBy(unit)
+        .agg(F.max("_len").alias("longest_streak"))
+    )
+    per = numbered.groupBy(unit).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.max(F.when(F.col("_s") == 0, F.col("flight_number"))).alias("last_setback_flight"),
+    )
+    return per.join(longest, unit, "left").select(
+        unit,
+        "flights",
+        F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
+        (F.col("flights") - F.coalesce("last_setback_flight", F.lit(0))).cast("long").alias("current_streak"),
+        "last_setback_flight",
+    )

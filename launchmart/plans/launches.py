@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchmart.functions.columns import decade_of, safe_ratio
+from launchmart.functions.columns import days_between, decade_of, safe_ratio
 from launchmart.operators import kpi
 from launchmart.operators.flatten import STAGING_COLUMNS
 from launchmart.operators.launches import cast_silver, dedupe_latest, scope_launches
+from launchmart.operators.sequence import number_within, previous_within
 from launchmart.session import materialize
 from launchmart.sources.tables import BRONZE_LAUNCHES, VEHICLE_SEED, read_table
 
@@ -283,3 +284,43 @@ def seed_orbit_evidence(spark: SparkSession, root: str) -> DataFrame:
         (F.col("vehicle_class") == "suborbital") & (F.col("other_orbit") > 0)
     )
     return agg.withColumn("conflict", F.coalesce(conflict, F.lit(False)))
+
+
+def provider_reliability_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability per provider per decade of launch, to see whether a provider improved."""
+    sc = scoped(spark, root).where(F.col("net").isNotNull()).withColumn("decade", decade_of("net"))
+    return kpi.reliability(sc, ["provider_id", "decade"])
+
+
+def vehicle_success_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest and current runs of straight successes per vehicle, and its last setback."""
+    return kpi.success_streaks(vehicle_flight_numbers(spark, root), "config_id")
+
+
+def pad_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """How quickly each pad is reused: days between consecutive in-scope flights from it.
+
+    Flights (known outcome, launch time, pad) are numbered per pad by launch
+    time with the skew-safe numbering, paired with the previous flight by an
+    equi-join, and summarised per pad. The median gap is an approximate
+    percentile (a bounded sketch per pad), so a very busy pad never has to
+    hold all of its gaps in one task.
+    """
+    fl = materialize(
+        _in_scope_flights(spark, root)
+        .where(F.col("pad_id").isNotNull())
+        .select("launch_id", "pad_id", "pad_name", "net", "last_updated")
+    )
+    numbered = number_within(fl, "pad_id", ["net", "launch_id"], F.to_date("net"), "seq")
+    gaps = previous_within(numbered, "pad_id", "seq", ["net"]).withColumn("gap", days_between("net", "prev_net"))
+    rank = F.coalesce(-F.unix_micros("last_updated"), F.lit(9223372036854775807))
+    return gaps.groupBy("pad_id").agg(
+        F.min(F.struct(rank.alias("r"), F.col("launch_id").alias("t"), F.col("pad_name").alias("v")))["v"].alias(
+            "pad_name"
+        ),
+        F.count(F.lit(1)).alias("flights"),
+        F.min("net").alias("first_net"),
+        F.max("net").alias("last_net"),
+        F.min("gap").alias("min_gap_days"),
+        F.percentile_approx("gap", 0.5, 10000).alias("median_gap_days"),
+    )

@@ -106,13 +106,15 @@ def _wilson(s: str, n: str, sign: str) -> str:
     )
 
 
-def _reliability(by: str) -> str:
+def _reliability(keys: list[str], source: str = "scoped") -> str:
+    by = ", ".join(keys)
+    present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     return f"""WITH {SCOPED_CTE},
 c AS (SELECT {by}, count(*) FILTER (WHERE outcome = 'success') AS successes,
         count(*) FILTER (WHERE outcome = 'failure') AS failures,
         count(*) FILTER (WHERE outcome = 'partial_failure') AS partial_failures,
         count(*) FILTER (WHERE outcome = 'censored') AS censored
-      FROM scoped WHERE in_scope AND {by} IS NOT NULL GROUP BY {by}),
+      FROM {source} WHERE in_scope AND {present} GROUP BY {by}),
 n AS (SELECT *, successes + failures + partial_failures AS n FROM c)
 SELECT {by}, successes, failures, partial_failures, censored, n,
   CASE WHEN n > 0 THEN successes::DOUBLE / n END AS success_rate,
@@ -131,8 +133,8 @@ SCOPED_LAUNCHES_SQL = f"""WITH {SCOPED_CTE}
 SELECT launch_id, config_id, net, net_precision_name, provider_id, orbit_name, outcome, is_outcome_known,
   vehicle_class, in_scope, scope_reason FROM scoped"""
 
-VEHICLE_RELIABILITY_SQL = _reliability("config_id")
-PROVIDER_RELIABILITY_SQL = _reliability("provider_id")
+VEHICLE_RELIABILITY_SQL = _reliability(["config_id"])
+PROVIDER_RELIABILITY_SQL = _reliability(["provider_id"])
 
 VEHICLE_FLIGHT_NUMBERS_SQL = f"WITH {FLIGHTS_CTE} SELECT * FROM flights"
 
@@ -362,7 +364,8 @@ GOLD_DIM_VEHICLE_SQL = f"""WITH {SCOPED_CTE}, {CONFIG_DIM_CTE},
 v AS (SELECT config_id, {_LATEST.format(v='config_name')} AS config_name, any_value(vehicle_class) AS vehicle_class,
         count(*) AS launches FROM scoped WHERE config_id IS NOT NULL GROUP BY config_id)
 SELECT v.config_id, v.config_name,
-  regexp_replace(trim(lower(v.config_name)), '[ \\-]+', ' ', 'g') AS normalized_name, v.vehicle_class,
+  regexp_replace(regexp_replace(lower(v.config_name), '^\\s+|\\s+$', '', 'g'), '[ \\-]+', ' ', 'g') AS normalized_name,
+  v.vehicle_class,
   d.leo_capacity, d.apogee, d.is_placeholder, d.maiden_flight, v.launches
 FROM v LEFT JOIN config_dimension d USING (config_id)"""
 
@@ -412,6 +415,20 @@ LOAD_HISTORY_SUMMARY_SQL = """SELECT status, count(*) AS loads, CAST(sum(rows_in
   arg_max(run_id, (run_timestamp, run_id)) AS latest_run_id, max(run_timestamp) AS latest_run_timestamp
 FROM load_audit GROUP BY status"""
 
+PROVIDER_RELIABILITY_BY_DECADE_SQL = _reliability(
+    ["provider_id", "decade"], "(SELECT *, CAST(floor(year(net) / 10) * 10 AS INTEGER) AS decade FROM scoped)"
+)
+
+VEHICLE_SUCCESS_STREAKS_SQL = f"""WITH {FLIGHTS_CTE},
+f AS (SELECT config_id, flight_number, outcome = 'success' AS ok FROM flights WHERE flight_number IS NOT NULL),
+runs AS (SELECT config_id, flight_number - row_number() OVER (PARTITION BY config_id ORDER BY flight_number) AS island
+         FROM f WHERE ok),
+longest AS (SELECT config_id, max(n) AS longest_streak FROM (SELECT config_id, island, count(*) AS n FROM runs GROUP BY 1, 2) GROUP BY 1),
+per AS (SELECT config_id, count(*) AS flights, max(CASE WHEN NOT ok THEN flight_number END) AS last_setback_flight FROM f GROUP BY 1)
+SELECT per.config_id, per.flights, CAST(coalesce(longest.longest_streak, 0) AS BIGINT) AS longest_streak,
+  CAST(per.flights - coalesce(per.last_setback_flight, 0) AS BIGINT) AS current_streak, per.last_setback_flight
+FROM per LEFT JOIN longest USING (config_id)"""
+
 ORACLE_SQL = {
     "current_launches": CURRENT_LAUNCHES_SQL,
     "silver_launches": SILVER_LAUNCHES_SQL,
@@ -459,6 +476,8 @@ ORACLE_SQL = {
     "mission_orbit_coverage": MISSION_ORBIT_COVERAGE_SQL,
     "orbit_histogram": ORBIT_HISTOGRAM_SQL,
     "load_history_summary": LOAD_HISTORY_SUMMARY_SQL,
+    "provider_reliability_by_decade": PROVIDER_RELIABILITY_BY_DECADE_SQL,
+    "vehicle_success_streaks": VEHICLE_SUCCESS_STREAKS_SQL,
 }
 
 
