@@ -1,7 +1,8 @@
 """Page-file jobs against a brute-force Python reading of the same tables.
 
-The reference here walks every page body with the ``json`` module on the
-driver, which is only possible because the test tables are small.
+The expected values come from walking every page body with the ``json``
+module in the test process, which is only possible because the test tables
+are small.
 """
 
 from __future__ import annotations
