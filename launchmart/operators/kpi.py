@@ -24,11 +24,15 @@ OUTCOME_COUNTS = (
 )
 
 
-def reliability(scoped: DataFrame, by: str | list[str]) -> DataFrame:
-    """Outcome counts, rates and Wilson bounds per ``by`` over in-scope launches."""
+def reliability(scoped: DataFrame, by: str | list[str], keep_null_keys: bool = False) -> DataFrame:
+    """Outcome counts, rates and Wilson bounds per ``by`` over in-scope launches.
+
+    Launches with a null key are left out unless ``keep_null_keys``, which
+    gives them their own group.
+    """
     keys = [by] if isinstance(by, str) else list(by)
     present = F.col("in_scope")
-    for k in keys:
+    for k in keys if not keep_null_keys else []:
         present = present & F.col(k).isNotNull()
     counts = (
         scoped.where(present)

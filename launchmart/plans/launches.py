@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchmart.functions.columns import days_between, decade_of, safe_ratio
+from launchmart.functions.columns import days_between, decade_of, safe_ratio, wilson_bounds
 from launchmart.operators import kpi
 from launchmart.operators.flatten import STAGING_COLUMNS
 from launchmart.operators.launches import cast_silver, dedupe_latest, scope_launches
@@ -297,6 +297,52 @@ def vehicle_success_streaks(spark: SparkSession, root: str) -> DataFrame:
     return kpi.success_streaks(vehicle_flight_numbers(spark, root), "config_id")
 
 
+def orbit_class_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability per recorded orbit (LEO, GTO, SSO and the rest) over in-scope launches.
+
+    Launches without a recorded orbit form their own row (a null
+    ``orbit_name``), so the rows add up to the whole in-scope market and the
+    per-orbit rates can be read against how much of the market has an orbit.
+    """
+    return kpi.reliability(scoped(spark, root), "orbit_name", keep_null_keys=True)
+
+
+def provider_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Providers grouped by the decade of their first in-scope flight, with
+    their flights and reliability in that decade and every later one.
+
+    Flights are in-scope launches with a known outcome and a launch time.
+    Per (provider, decade) counts are aggregated first, so the per-provider
+    window that finds the entry decade holds at most one row per decade.
+    """
+    per = (
+        _in_scope_flights(spark, root)
+        .where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id", decade_of("net").alias("decade"))
+        .agg(*[F.count_if(F.col("outcome") == o).alias(name) for name, o in kpi.OUTCOME_COUNTS[:3]])
+    )
+    entry = F.min("decade").over(Window.partitionBy("provider_id"))
+    cohorts = per.withColumn("cohort", entry).groupBy("cohort", "decade").agg(
+        F.count(F.lit(1)).alias("providers"),
+        *[F.sum(name).alias(name) for name, _ in kpi.OUTCOME_COUNTS[:3]],
+    )
+    n = F.col("successes") + F.col("failures") + F.col("partial_failures")
+    low, high = wilson_bounds("successes", "n")
+    return cohorts.withColumn("n", n).select(
+        F.col("cohort").cast("int").alias("cohort"),
+        F.col("decade").cast("int").alias("decade"),
+        ((F.col("decade") - F.col("cohort")) / 10).cast("int").alias("decades_since_entry"),
+        "providers",
+        F.col("n").cast("long").alias("flights"),
+        F.col("successes").cast("long").alias("successes"),
+        F.col("failures").cast("long").alias("failures"),
+        F.col("partial_failures").cast("long").alias("partial_failures"),
+        safe_ratio("successes", "n").alias("success_rate"),
+        low.alias("wilson_low"),
+        high.alias("wilson_high"),
+    )
+
+
 def pad_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """How quickly each pad is reused: days between consecutive in-scope flights from it.
 

@@ -106,9 +106,9 @@ def _wilson(s: str, n: str, sign: str) -> str:
     )
 
 
-def _reliability(keys: list[str], source: str = "scoped") -> str:
+def _reliability(keys: list[str], source: str = "scoped", keep_nulls: bool = False) -> str:
     by = ", ".join(keys)
-    present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    present = "true" if keep_nulls else " AND ".join(f"{k} IS NOT NULL" for k in keys)
     return f"""WITH {SCOPED_CTE},
 c AS (SELECT {by}, count(*) FILTER (WHERE outcome = 'success') AS successes,
         count(*) FILTER (WHERE outcome = 'failure') AS failures,
@@ -429,6 +429,25 @@ SELECT per.config_id, per.flights, CAST(coalesce(longest.longest_streak, 0) AS B
   CAST(per.flights - coalesce(per.last_setback_flight, 0) AS BIGINT) AS current_streak, per.last_setback_flight
 FROM per LEFT JOIN longest USING (config_id)"""
 
+ORBIT_CLASS_RELIABILITY_SQL = _reliability(["orbit_name"], keep_nulls=True)
+
+PROVIDER_ENTRY_COHORTS_SQL = f"""WITH {SCOPED_CTE},
+per AS (SELECT provider_id, CAST(floor(year(net) / 10) * 10 AS INTEGER) AS decade,
+          count(*) FILTER (WHERE outcome = 'success') AS s, count(*) FILTER (WHERE outcome = 'failure') AS f,
+          count(*) FILTER (WHERE outcome = 'partial_failure') AS p
+        FROM scoped WHERE in_scope AND is_outcome_known AND net IS NOT NULL AND provider_id IS NOT NULL
+        GROUP BY 1, 2),
+entry AS (SELECT provider_id, min(decade) AS cohort FROM per GROUP BY 1),
+c AS (SELECT cohort, decade, count(*) AS providers, sum(s) AS successes, sum(f) AS failures, sum(p) AS partial_failures
+      FROM per JOIN entry USING (provider_id) GROUP BY 1, 2)
+SELECT cohort, decade, CAST((decade - cohort) / 10 AS INTEGER) AS decades_since_entry, providers,
+  CAST(successes + failures + partial_failures AS BIGINT) AS flights, CAST(successes AS BIGINT) AS successes,
+  CAST(failures AS BIGINT) AS failures, CAST(partial_failures AS BIGINT) AS partial_failures,
+  successes::DOUBLE / (successes + failures + partial_failures) AS success_rate,
+  {_wilson('successes', '(successes + failures + partial_failures)', '-')} AS wilson_low,
+  {_wilson('successes', '(successes + failures + partial_failures)', '+')} AS wilson_high
+FROM c"""
+
 ORACLE_SQL = {
     "current_launches": CURRENT_LAUNCHES_SQL,
     "silver_launches": SILVER_LAUNCHES_SQL,
@@ -478,6 +497,8 @@ ORACLE_SQL = {
     "load_history_summary": LOAD_HISTORY_SUMMARY_SQL,
     "provider_reliability_by_decade": PROVIDER_RELIABILITY_BY_DECADE_SQL,
     "vehicle_success_streaks": VEHICLE_SUCCESS_STREAKS_SQL,
+    "orbit_class_reliability": ORBIT_CLASS_RELIABILITY_SQL,
+    "provider_entry_cohorts": PROVIDER_ENTRY_COHORTS_SQL,
 }
 
 

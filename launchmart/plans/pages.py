@@ -287,6 +287,53 @@ def non_earth_launches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def launch_site_share_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Share and rank of each launch location (the pad's location) among in-scope flights per year.
+
+    The location is taken from the launch's newest raw record, since bronze
+    does not carry it. Flights whose newest record names no location, or that
+    have no raw record, form a null-location row that takes part in the
+    year's total but not in the ranking. A location's name is the one on the
+    most recently updated record that names the location. The per-launch
+    locations feed both the names and the counts, so they are written once.
+    """
+    recs = materialize(
+        newest_records(spark, root).select(
+            "launch_id",
+            integer_from_text(F.col("rec.pad.location.id"), "bigint").alias("location_id"),
+            F.col("rec.pad.location.name").alias("location_name"),
+            parse_utc_timestamp(F.col("rec.last_updated")).alias("_lu"),
+        )
+    )
+    newest_first = F.coalesce(-F.unix_micros("_lu"), F.lit(9223372036854775807))
+    names = (
+        recs.where(F.col("location_id").isNotNull() & F.col("location_name").isNotNull())
+        .groupBy("location_id")
+        .agg(
+            F.min(F.struct(newest_first.alias("r"), F.col("launch_id").alias("t"), F.col("location_name").alias("v")))[
+                "v"
+            ].alias("location_name")
+        )
+    )
+    flights = scoped(spark, root).where(F.col("in_scope") & F.col("is_outcome_known") & F.col("net").isNotNull())
+    per_year = (
+        flights.select("launch_id", F.year("net").cast("int").alias("year"))
+        .join(recs.select("launch_id", "location_id"), "launch_id", "left")
+        .groupBy("year", "location_id")
+        .agg(F.count(F.lit(1)).alias("launches"))
+    )
+    known = F.col("location_id").isNotNull()
+    ranked = Window.partitionBy("year", known).orderBy(F.col("launches").desc())
+    return per_year.join(names, "location_id", "left").select(
+        "year",
+        "location_id",
+        "location_name",
+        "launches",
+        (F.col("launches") / F.sum("launches").over(Window.partitionBy("year"))).alias("share"),
+        F.when(known, F.dense_rank().over(ranked)).cast("int").alias("rank"),
+    )
+
+
 def provider_mass_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of payload mass delivered per provider per year by successful in-scope launches."""
     masses = F.transform("rec.mission.payloads", lambda p: p["mass_kg"].try_cast("double"))

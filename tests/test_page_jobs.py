@@ -237,6 +237,55 @@ def _iso(text):
     return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _micros(ts):
+    return (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_launch_site_share_matches_walk(spark, request, folder):
+    import re
+
+    from launchmart.plans import launches
+
+    root = request.getfixturevalue(folder)
+    newest = {_text(rid): rec for rid, rec in _newest(root).items()}
+
+    def location(rec):
+        text = _text(_dig(rec, "pad", "location", "id"))
+        if text is None or not re.fullmatch(r"-?\d+(\.0+)?", text):
+            return None
+        return int(text.split(".")[0])
+
+    named = {}
+    for rid, rec in newest.items():
+        lid, name = location(rec), _text(_dig(rec, "pad", "location", "name"))
+        if lid is None or name is None:
+            continue
+        lu = _iso(_text(rec.get("last_updated")))
+        key = (0, -_micros(lu), rid) if lu is not None else (1, 0, rid)
+        if lid not in named or key < named[lid][0]:
+            named[lid] = (key, name)
+    counts = {}
+    for r in launches.scoped_launches(spark, root).collect():
+        if not (r.in_scope and r.is_outcome_known and r.net is not None):
+            continue
+        rec = newest.get(r.launch_id)
+        lid = location(rec) if rec is not None else None
+        counts[(r.net.year, lid)] = counts.get((r.net.year, lid), 0) + 1
+    totals = {}
+    for (year, _), n in counts.items():
+        totals[year] = totals.get(year, 0) + n
+    want = []
+    for (year, lid), n in counts.items():
+        rank = None
+        if lid is not None:
+            higher = {m for (y, other), m in counts.items() if y == year and other is not None and m > n}
+            rank = len(higher) + 1
+        name = named[lid][1] if lid in named else None
+        want.append((year, lid, name, n, n / totals[year], rank))
+    assert_same_rows(jobs.launch_site_share_yearly(spark, root).collect(), want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_schedule_slip_matches_walk(spark, request, folder):
     root = request.getfixturevalue(folder)
