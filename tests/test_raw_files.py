@@ -83,3 +83,26 @@ def test_config_and_lookup_pages(spark, tmp_dir):
     _write(f"{tmp_dir}/st", "statuses_page001.json", json.dumps(lookup))
     st = scan_lookup_pages(spark, f"{tmp_dir}/st").collect()
     assert [(r.id, r.abbrev) for r in st] == [(3, "Success")]
+
+
+def test_seed_csv_keeps_text_ids_quotes_and_commas(spark, tmp_dir):
+    from launchmart.sources.raw_files import register_view
+    from launchmart.sources.seed import load_seed
+
+    # Made-up seed rows: a name with a comma, a note with doubled quotes, an
+    # id with a leading zero that must stay text, and an empty capacity.
+    text = (
+        "config_id,config_name,launch_count,leo_capacity,apogee,is_placeholder,vehicle_class,notes\n"
+        '010,"Heron 1, Block B",12,450.5,,false,orbital,"called ""the bird"""\n'
+        "11,Kite,3,,120,true,suborbital,\n"
+    )
+    _write(f"{tmp_dir}/seed", "vehicle_classification.csv", text)
+    seed = load_seed(spark, f"{tmp_dir}/seed")
+    rows = {r.config_id: r for r in seed.collect()}
+    assert set(rows) == {"010", "11"}
+    assert rows["010"].config_name == "Heron 1, Block B"
+    assert rows["010"].notes == 'called "the bird"'
+    assert rows["010"].launch_count == 12 and rows["010"].apogee is None
+    assert rows["11"].leo_capacity is None and rows["11"].is_placeholder is True and rows["11"].notes is None
+    register_view(seed, "seed_rows")
+    assert spark.sql("SELECT count(*) AS n FROM seed_rows WHERE vehicle_class = 'orbital'").collect()[0].n == 1
