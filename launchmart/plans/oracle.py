@@ -313,6 +313,14 @@ LAUNCHES_PER_CONFIG_SQL = f"""WITH {CURRENT_CTE}
 SELECT config_id, config_name, count(*) AS launches FROM current_launches
 WHERE config_id IS NOT NULL AND config_name IS NOT NULL GROUP BY 1, 2"""
 
+SEED_WORKSHEET_SQL = f"""WITH {CURRENT_CTE}, {CONFIG_DIM_CTE},
+p AS (SELECT config_id, config_name, count(*) AS launch_count FROM current_launches
+      WHERE config_id IS NOT NULL AND config_name IS NOT NULL GROUP BY 1, 2)
+SELECT p.config_id, p.config_name, p.launch_count, d.leo_capacity, d.apogee, d.is_placeholder,
+  '' AS vehicle_class, '' AS notes
+FROM p LEFT JOIN config_dimension d USING (config_id)
+ORDER BY launch_count DESC, config_id, config_name"""
+
 TOP_CONFIGS_SQL = f"""WITH p AS ({LAUNCHES_PER_CONFIG_SQL})
 SELECT CAST(row_number() OVER (ORDER BY launches DESC, config_id, config_name) AS INTEGER) AS rank, config_id, config_name, launches
 FROM p ORDER BY launches DESC, config_id, config_name LIMIT 15"""
@@ -482,6 +490,7 @@ ORACLE_SQL = {
     "launches_with_config_details": LAUNCHES_WITH_CONFIG_DETAILS_SQL,
     "launches_per_config": LAUNCHES_PER_CONFIG_SQL,
     "top_configs": TOP_CONFIGS_SQL,
+    "seed_worksheet": SEED_WORKSHEET_SQL,
     "seed_coverage_gaps": SEED_COVERAGE_GAPS_SQL,
     "gold_fct_launches": GOLD_FCT_LAUNCHES_SQL,
     "gold_dim_vehicle": GOLD_DIM_VEHICLE_SQL,
