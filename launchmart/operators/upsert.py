@@ -29,35 +29,39 @@ def guarded_upsert(
     """The new target rows, each with ``_action``: insert, update, none (matched,
     kept) or keep (not in the source).
 
-    The source is first reduced to one row per key. Null-key target rows skip
-    the join entirely (they can never match), so they cannot pile up in one
-    join partition. The join is a full outer equi-join on ``key``.
+    The source is first reduced to one row per key. Stored rows go through a
+    left equi-join with it, so a key repeated many times in the target is a
+    skewed left side that adaptive execution can split across tasks (a full
+    outer join could not be split). The join is on (hash of key, key): the
+    reduced source is partitioned by the key alone, so the extra join column
+    makes Spark shuffle both sides for the join itself, which is what lets
+    adaptive execution split a skewed partition. New keys are the source rows
+    anti-joined with the target's distinct keys, which are reduced map-side
+    first. Null-key target rows skip the joins entirely (they can never
+    match), so they cannot pile up in one join partition.
     """
     columns = target.columns
     loadable, _ = quarantine(source, key)
-    src = dedupe_latest(loadable, key, version).select(
-        *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_in_s")
-    )
+    src = dedupe_latest(loadable, key, version)
     tgt_null = target.where(F.col(key).isNull()).select(*columns, F.lit(KEEP).alias("_action"))
-    tgt = target.where(F.col(key).isNotNull()).select(
-        *[F.col(c).alias(f"_t_{c}") for c in columns], F.lit(True).alias("_in_t")
+    tgt = target.where(F.col(key).isNotNull())
+    stored_side = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.xxhash64(key).alias("_t_h"))
+    source_side = src.select(
+        *[F.col(c).alias(f"_s_{c}") for c in columns], F.xxhash64(key).alias("_s_h"), F.lit(True).alias("_in_s")
     )
-    j = tgt.join(src, tgt[f"_t_{key}"] == src[f"_s_{key}"], "full_outer")
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    same_key = (F.col("_t_h") == F.col("_s_h")) & (F.col(f"_t_{key}") == F.col(f"_s_{key}"))
+    matched = stored_side.join(source_side, same_key, "left")
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     newer = F.coalesce(F.col(f"_s_{version}") > F.col(f"_t_{version}"), F.lit(False))
-    action = (
-        F.when(~in_t, F.lit(INSERT))
-        .when(~in_s, F.lit(KEEP))
-        .when(newer, F.lit(UPDATE))
-        .otherwise(F.lit(NONE))
-    )
-    take_source = ~in_t | (in_s & newer)
-    merged = j.select(
+    action = F.when(~in_s, F.lit(KEEP)).when(newer, F.lit(UPDATE)).otherwise(F.lit(NONE))
+    take_source = in_s & newer
+    stored = matched.select(
         *[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns],
         action.alias("_action"),
     )
-    return merged.unionByName(tgt_null)
+    new_keys = src.join(tgt.select(key).distinct(), key, "left_anti")
+    inserted = new_keys.select(*columns, F.lit(INSERT).alias("_action"))
+    return stored.unionByName(inserted).unionByName(tgt_null)
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str = "launch_id", version: str = "last_updated") -> DataFrame:

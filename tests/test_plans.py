@@ -56,3 +56,44 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_dimension_attribute_choice_is_an_aggregate_not_a_window(spark, sf001):
     plan = plan_of(gold.gold_dim_provider(spark, sf001))
     assert plan.count("Window [") == 1
+
+
+def test_upsert_has_no_full_outer_join(spark, sf001):
+    from launchmart.operators.upsert import guarded_upsert
+
+    plan = plan_of(guarded_upsert(launches.bronze(spark, sf001), pages.staging_rows(spark, sf001)))
+    assert "FullOuter" not in plan
+    assert "LeftOuter" in plan and "LeftAnti" in plan
+
+
+def test_skewed_repeated_target_key_is_split(spark):
+    from launchmart.operators.upsert import guarded_upsert
+
+    from .test_rules import bronze_df
+
+    # Made-up rows: one key repeated across most of the target, many single keys.
+    hot = [dict(launch_id="hot", last_updated=f"2020-01-{1 + i % 9:02d}", name=f"n{i}") for i in range(4000)]
+    cold = [dict(launch_id=f"k{i}", last_updated="2020-01-01", name="c") for i in range(400)]
+    target = bronze_df(spark, hot + cold).repartition(16)
+    source = bronze_df(spark, [dict(launch_id="hot", last_updated="2020-01-05", name="s")])
+    previous = {k: spark.conf.get(k) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        df = guarded_upsert(target, source)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 4400
+    assert sum(r._action == "update" for r in rows) == sum(r["last_updated"] < "2020-01-05" for r in hot)
+    assert "skew=true" in plan
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
