@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchmart.functions.columns import days_between, precision_rank, safe_ratio, wilson_bounds
+from launchmart.operators.joins import lookup
 from launchmart.operators.sequence import number_within, previous_within, running_sum_within
 from launchmart.session import materialize
 
@@ -77,7 +78,7 @@ def flight_numbers(scoped: DataFrame, unit: str = "config_id") -> DataFrame:
     numbered = materialize(number_within(flights, unit, ["net", "launch_id"], F.to_date("net"), "flight_number"))
     with_prev = previous_within(numbered, unit, "flight_number", ["net"])
     firsts = flights.groupBy(unit).agg(F.min("net").alias("_first_net"))
-    out = with_prev.join(firsts, unit, "left").select(
+    out = lookup(with_prev, firsts, unit).select(
         "launch_id",
         unit,
         "net",

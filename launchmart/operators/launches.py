@@ -18,6 +18,7 @@ from launchmart.functions.columns import (
     yyyymmdd_to_date,
 )
 from launchmart.operators.flatten import STAGING_COLUMNS
+from launchmart.operators.joins import lookup
 
 LINEAGE_ORDER = ("ingest_date", "source_file")
 
@@ -111,12 +112,13 @@ def scope_launches(silver: DataFrame, seed: DataFrame, override_ids: list[str] |
     a null or ``Unknown`` orbit stays in. An orbit never brings a launch into
     scope and capacity plays no part. ``override_ids`` narrows the suborbital
     override to the listed configurations. No launch is dropped: the seed is
-    left-joined on its reduced one-row-per-configuration form, and Spark
-    broadcasts that side when its estimated size is under the broadcast
-    threshold.
+    left-joined on its reduced one-row-per-configuration form with
+    ``lookup``, which Spark broadcasts when its estimated size is under the
+    broadcast threshold and otherwise plans so that a vehicle flying a large
+    share of launches can be split across tasks.
     """
     classes = seed_classes(seed)
-    joined = silver.join(classes, "config_id", "left")
+    joined = lookup(silver, classes, "config_id")
     vclass = F.coalesce(F.col("vehicle_class"), F.lit("unclassified"))
     suborbital = F.coalesce(F.trim(F.col("orbit_name")) == "Suborbital", F.lit(False))
     if override_ids is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchmart.operators.joins import lookup
 from launchmart.operators.launches import SILVER_CASTS
 from launchmart.plans.launches import bronze, current_launches, silver_launches
 from launchmart.sources.tables import LAUNCH_ORBITS, LAUNCH_STATUSES, VEHICLE_SEED, read_table
@@ -46,11 +47,13 @@ def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     s = silver_launches(spark, root)
     statuses = F.broadcast(read_table(spark, root, LAUNCH_STATUSES).select(F.col("id").alias("_status_ok")))
     orbits = F.broadcast(read_table(spark, root, LAUNCH_ORBITS).select(F.col("id").cast("bigint").alias("_orbit_ok")))
-    seeded = read_table(spark, root, VEHICLE_SEED).select(F.col("config_id").alias("_seeded")).distinct()
-    j = (
-        s.join(statuses, s["status_id"] == statuses["_status_ok"], "left")
-        .join(orbits, s["orbit_id"] == orbits["_orbit_ok"], "left")
-        .join(seeded, s["config_id"] == seeded["_seeded"], "left")
+    seeded = read_table(spark, root, VEHICLE_SEED).select("config_id").distinct().withColumn("_seeded", F.lit(True))
+    j = lookup(
+        s.join(statuses, s["status_id"] == statuses["_status_ok"], "left").join(
+            orbits, s["orbit_id"] == orbits["_orbit_ok"], "left"
+        ),
+        seeded,
+        "config_id",
     )
     checks = {
         ("not_null", "last_updated"): F.col("last_updated").isNull(),

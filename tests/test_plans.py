@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from launchmart.operators.launches import cast_silver
 from launchmart.plans import configs, gold, launches, load, pages, quality
 
 
@@ -97,3 +98,30 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+
+
+def test_hot_vehicle_is_split_in_the_scope_join(spark):
+    from launchmart.operators.launches import scope_launches
+
+    from .test_rules import bronze_df
+
+    # Made-up launches: one configuration flies most of them; a few have no configuration.
+    rows = [dict(launch_id=f"h{i}", config_id="hot", status_id="3", orbit_name="LEO") for i in range(4000)]
+    rows += [dict(launch_id=f"c{i}", config_id=f"c{i % 50}", status_id="4") for i in range(400)]
+    rows += [dict(launch_id=f"n{i}", config_id=None, status_id="3") for i in range(40)]
+    silver = cast_silver(bronze_df(spark, rows).repartition(16))
+    seed = spark.createDataFrame([("hot", "Orbital")] + [(f"c{i}", "suborbital") for i in range(50)], "config_id string, vehicle_class string")
+    previous = {k: spark.conf.get(k) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        df = scope_launches(silver, seed.repartition(4))
+        got = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert len(got) == 4440
+    assert sum(r.in_scope for r in got) == 4000
+    assert {r.vehicle_class for r in got if r.config_id is None} == {"unclassified"}
+    assert "skew=true" in plan
