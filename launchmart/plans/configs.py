@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from launchmart.functions.columns import safe_ratio, wilson_bounds
 from launchmart.operators import configs as C
+from launchmart.operators import kpi
 from launchmart.operators.launches import seed_classes
 from launchmart.plans.launches import current_launches, scoped, silver_launches
 from launchmart.session import fresh_dir, materialize
@@ -41,6 +43,44 @@ def config_family_bridge(spark: SparkSession, root: str) -> DataFrame:
     return C.family_bridge(launcher_configs(spark, root))
 
 
+def vehicle_family_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability per vehicle family over in-scope launches, pooling the family's configurations.
+
+    Membership comes from the configuration-to-family bridge; a configuration
+    listed in several families counts in each, and launches of unlisted
+    configurations count in none. Outcomes are first counted per
+    configuration, and only that one-row-per-configuration summary meets the
+    many-to-many bridge, so launch rows are never multiplied or shuffled by
+    family.
+    """
+    counts = [name for name, _ in kpi.OUTCOME_COUNTS]
+    per_config = kpi.reliability(scoped(spark, root), "config_id").select("config_id", *counts)
+    bridge = C.family_bridge(launcher_configs(spark, root)).select(
+        F.col("config_id").cast("string").alias("config_id"), "family_id", "family_name"
+    )
+    fam = (
+        per_config.join(bridge, "config_id", "inner")
+        .groupBy("family_id")
+        .agg(
+            F.min("family_name").alias("family_name"),
+            F.count(F.lit(1)).alias("configs"),
+            *[F.sum(c).cast("long").alias(c) for c in counts],
+        )
+        .withColumn("n", F.col("successes") + F.col("failures") + F.col("partial_failures"))
+    )
+    low, high = wilson_bounds("successes", "n")
+    return fam.select(
+        "family_id",
+        "family_name",
+        "configs",
+        *counts,
+        "n",
+        safe_ratio("successes", "n").alias("success_rate"),
+        low.alias("wilson_low"),
+        high.alias("wilson_high"),
+    )
+
+
 def config_capacity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Configurations by capacity state: null, zero, positive, positive apogee, placeholder."""
     return C.capacity_profile(config_dimension(spark, root))

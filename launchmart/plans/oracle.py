@@ -456,6 +456,20 @@ SELECT cohort, decade, CAST((decade - cohort) / 10 AS INTEGER) AS decades_since_
   {_wilson('successes', '(successes + failures + partial_failures)', '+')} AS wilson_high
 FROM c"""
 
+VEHICLE_FAMILY_RELIABILITY_SQL = f"""WITH {SCOPED_CTE},
+per AS (SELECT config_id, count(*) FILTER (WHERE outcome = 'success') AS s, count(*) FILTER (WHERE outcome = 'failure') AS f,
+          count(*) FILTER (WHERE outcome = 'partial_failure') AS p, count(*) FILTER (WHERE outcome = 'censored') AS c
+        FROM scoped WHERE in_scope AND config_id IS NOT NULL GROUP BY 1),
+bridge AS ({CONFIG_FAMILY_BRIDGE_SQL}),
+fam AS (SELECT b.family_id, min(b.family_name) AS family_name, count(*) AS configs, CAST(sum(s) AS BIGINT) AS successes,
+          CAST(sum(f) AS BIGINT) AS failures, CAST(sum(p) AS BIGINT) AS partial_failures, CAST(sum(c) AS BIGINT) AS censored
+        FROM per JOIN bridge b ON CAST(b.config_id AS VARCHAR) = per.config_id GROUP BY 1)
+SELECT *, successes + failures + partial_failures AS n,
+  CASE WHEN successes + failures + partial_failures > 0 THEN successes::DOUBLE / (successes + failures + partial_failures) END AS success_rate,
+  {_wilson('successes', '(successes + failures + partial_failures)', '-')} AS wilson_low,
+  {_wilson('successes', '(successes + failures + partial_failures)', '+')} AS wilson_high
+FROM fam"""
+
 ORACLE_SQL = {
     "current_launches": CURRENT_LAUNCHES_SQL,
     "silver_launches": SILVER_LAUNCHES_SQL,
@@ -508,6 +522,7 @@ ORACLE_SQL = {
     "vehicle_success_streaks": VEHICLE_SUCCESS_STREAKS_SQL,
     "orbit_class_reliability": ORBIT_CLASS_RELIABILITY_SQL,
     "provider_entry_cohorts": PROVIDER_ENTRY_COHORTS_SQL,
+    "vehicle_family_reliability": VEHICLE_FAMILY_RELIABILITY_SQL,
 }
 
 

@@ -334,6 +334,35 @@ def launch_site_share_yearly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def provider_type_share_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of in-scope flights per year by the provider's type (government, commercial, ...).
+
+    The type is the launch service provider's type on the launch's newest raw
+    record, trimmed; flights without a record or a type form a null-type row
+    that counts in the year's total. ``rank`` orders the known types within a
+    year by flights (dense, largest first).
+    """
+    types = newest_records(spark, root).select(
+        "launch_id", F.trim(F.col("rec.launch_service_provider.type")).alias("provider_type")
+    )
+    flights = scoped(spark, root).where(F.col("in_scope") & F.col("is_outcome_known") & F.col("net").isNotNull())
+    per_year = (
+        flights.select("launch_id", F.year("net").cast("int").alias("year"))
+        .join(types, "launch_id", "left")
+        .groupBy("year", "provider_type")
+        .agg(F.count(F.lit(1)).alias("launches"))
+    )
+    known = F.col("provider_type").isNotNull()
+    ranked = Window.partitionBy("year", known).orderBy(F.col("launches").desc())
+    return per_year.select(
+        "year",
+        "provider_type",
+        "launches",
+        (F.col("launches") / F.sum("launches").over(Window.partitionBy("year"))).alias("share"),
+        F.when(known, F.dense_rank().over(ranked)).cast("int").alias("rank"),
+    )
+
+
 def provider_mass_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of payload mass delivered per provider per year by successful in-scope launches."""
     masses = F.transform("rec.mission.payloads", lambda p: p["mass_kg"].try_cast("double"))

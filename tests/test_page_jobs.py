@@ -286,6 +286,29 @@ def test_launch_site_share_matches_walk(spark, request, folder):
     assert_same_rows(jobs.launch_site_share_yearly(spark, root).collect(), want)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_provider_type_share_matches_walk(spark, request, folder):
+    from launchmart.plans import launches
+
+    root = request.getfixturevalue(folder)
+    newest = {_text(rid): rec for rid, rec in _newest(root).items()}
+    counts = {}
+    for r in launches.scoped_launches(spark, root).collect():
+        if not (r.in_scope and r.is_outcome_known and r.net is not None):
+            continue
+        kind = _text(_dig(newest.get(r.launch_id), "launch_service_provider", "type"))
+        kind = kind.strip(" ") if kind is not None else None
+        counts[(r.net.year, kind)] = counts.get((r.net.year, kind), 0) + 1
+    totals = {}
+    for (year, _), n in counts.items():
+        totals[year] = totals.get(year, 0) + n
+    want = []
+    for (year, kind), n in counts.items():
+        higher = {m for (y, k), m in counts.items() if y == year and k is not None and m > n}
+        want.append((year, kind, n, n / totals[year], len(higher) + 1 if kind is not None else None))
+    assert_same_rows(jobs.provider_type_share_yearly(spark, root).collect(), want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_schedule_slip_matches_walk(spark, request, folder):
     root = request.getfixturevalue(folder)
