@@ -30,14 +30,19 @@ def launch_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LAUNCH_PAGES).select("source_file", "landed_at", "body")
 
 
-def latest_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of each file's latest landing, unparsable bodies skipped, repeats kept."""
-    return P.records_of_latest(launch_pages(spark, root))
+def latest_records(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """Records of each file's latest landing, unparsable bodies skipped, repeats kept.
+
+    With ``fields`` (dotted record paths) only those, the id and the version
+    are parsed; without, every declared field is.
+    """
+    schema = P.record_schema_for(*fields) if fields else P.RECORD_SCHEMA
+    return P.records_of_latest(launch_pages(spark, root), schema)
 
 
-def newest_records(spark: SparkSession, root: str) -> DataFrame:
-    """The newest raw record of every launch id."""
-    return P.newest_record_per_id(latest_records(spark, root))
+def newest_records(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """The newest raw record of every launch id, parsed for ``fields`` only when given."""
+    return P.newest_record_per_id(latest_records(spark, root, *fields))
 
 
 def staging_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +224,7 @@ def row_key_counts(spark: SparkSession, root: str) -> DataFrame:
 def launches_missing_attempt_count(spark: SparkSession, root: str) -> DataFrame:
     """Launches whose newest raw record lacks the orbital attempt count."""
     return (
-        newest_records(spark, root)
+        newest_records(spark, root, "name", "net", "orbital_launch_attempt_count")
         .where(F.col("rec.orbital_launch_attempt_count").isNull())
         .select("launch_id", F.col("rec.name").alias("name"), F.col("rec.net").alias("net"))
     )
@@ -227,7 +232,7 @@ def launches_missing_attempt_count(spark: SparkSession, root: str) -> DataFrame:
 
 def launch_program_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Launch-to-program bridge from the newest record of each launch."""
-    progs = newest_records(spark, root).select("launch_id", F.explode("rec.program").alias("p"))
+    progs = newest_records(spark, root, "program").select("launch_id", F.explode("rec.program").alias("p"))
     return (
         progs.select(
             "launch_id",
@@ -242,7 +247,7 @@ def launch_program_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_slip(spark: SparkSession, root: str) -> DataFrame:
     """How far each launch's planned time moved between its first and last archived versions."""
-    recs = latest_records(spark, root).select(
+    recs = latest_records(spark, root, "net").select(
         F.col("rec.id").alias("launch_id"),
         parse_utc_timestamp(F.col("rec.last_updated")).alias("lu"),
         parse_utc_timestamp(F.col("rec.net")).alias("net"),
@@ -270,7 +275,7 @@ def approx_slip_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def non_earth_launches(spark: SparkSession, root: str) -> DataFrame:
     """Flag launches from another celestial body by the pad's body, else by the seed class."""
-    bodies = newest_records(spark, root).select(
+    bodies = newest_records(spark, root, "pad.location.celestial_body.name").select(
         "launch_id", F.trim(F.col("rec.pad.location.celestial_body.name")).alias("pad_body")
     )
     s = scoped(spark, root).select("launch_id", "vehicle_class")
@@ -298,7 +303,7 @@ def launch_site_share_yearly(spark: SparkSession, root: str) -> DataFrame:
     locations feed both the names and the counts, so they are written once.
     """
     recs = materialize(
-        newest_records(spark, root).select(
+        newest_records(spark, root, "pad.location.id", "pad.location.name").select(
             "launch_id",
             integer_from_text(F.col("rec.pad.location.id"), "bigint").alias("location_id"),
             F.col("rec.pad.location.name").alias("location_name"),
@@ -342,7 +347,7 @@ def provider_type_share_yearly(spark: SparkSession, root: str) -> DataFrame:
     that counts in the year's total. ``rank`` orders the known types within a
     year by flights (dense, largest first).
     """
-    types = newest_records(spark, root).select(
+    types = newest_records(spark, root, "launch_service_provider.type").select(
         "launch_id", F.trim(F.col("rec.launch_service_provider.type")).alias("provider_type")
     )
     flights = scoped(spark, root).where(F.col("in_scope") & F.col("is_outcome_known") & F.col("net").isNotNull())
@@ -367,7 +372,7 @@ def provider_mass_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of payload mass delivered per provider per year by successful in-scope launches."""
     masses = F.transform("rec.mission.payloads", lambda p: p["mass_kg"].try_cast("double"))
     known = F.filter(masses, lambda m: m.isNotNull())
-    mass = newest_records(spark, root).select(
+    mass = newest_records(spark, root, "mission.payloads").select(
         "launch_id",
         F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda acc, m: acc + m)).alias("mass_kg"),
     )
@@ -402,7 +407,7 @@ def _stage_reused(stage):
 
 def reuse_rate_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Share of in-scope launches per year that flew reused stages, any or all."""
-    stages = newest_records(spark, root).select(
+    stages = newest_records(spark, root, "rocket.launcher_stage").select(
         "launch_id",
         F.exists("rec.rocket.launcher_stage", _stage_reused).alias("reused_any"),
         F.forall("rec.rocket.launcher_stage", _stage_reused).alias("reused_all"),

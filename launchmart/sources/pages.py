@@ -68,6 +68,33 @@ RECORD_SCHEMA = _struct(
 
 CORRUPT = "_corrupt_record"
 
+# Fields every narrowed record schema keeps: the id and the version that
+# choose a launch's newest record.
+RECORD_KEY_FIELDS = ("id", "last_updated")
+
+
+def record_schema_for(*paths: str, schema: T.StructType = RECORD_SCHEMA) -> T.StructType:
+    """``schema`` cut down to the id, the version and the dotted ``paths``.
+
+    Fields left out are skipped by the JSON parser and never shuffled, so a
+    job that reads two fields of each record parses and moves only those.
+    A path naming a struct keeps the whole struct.
+    """
+    wanted = (*RECORD_KEY_FIELDS, *paths)
+
+    def cut(struct: T.StructType, names: list[str]) -> T.StructType:
+        kept = []
+        for f in struct.fields:
+            if f.name in names:
+                kept.append(f)
+                continue
+            inner = [n[len(f.name) + 1 :] for n in names if n.startswith(f.name + ".")]
+            if inner and isinstance(f.dataType, T.StructType):
+                kept.append(T.StructField(f.name, cut(f.dataType, inner), f.nullable))
+        return T.StructType(kept)
+
+    return cut(schema, list(wanted))
+
 PAGES_TABLE_SCHEMA = _struct(("source_file", S), ("landed_at", T.TimestampType()), ("body", S))
 
 
@@ -116,19 +143,24 @@ def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per element of ``results`` of the valid pages, with its position."""
-    return parsed.where("is_valid").select(
+    """One row per element of ``results`` of the valid pages, with its position.
+
+    Invalid pages explode a null array and so give no rows. Filtering on
+    ``is_valid`` instead would let the optimizer push the filter below the
+    parse and run the JSON parser twice per body.
+    """
+    return parsed.select(
         "source_file",
         "landed_at",
         "ingest_date",
         "page_number",
-        F.posexplode("results").alias("pos", "rec"),
+        F.posexplode(F.when(F.col("is_valid"), F.col("results"))).alias("pos", "rec"),
     )
 
 
-def records_of_latest(pages: DataFrame) -> DataFrame:
+def records_of_latest(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Records of every file's latest landing, unparsable bodies skipped."""
-    return page_records(parse_pages(latest_landings(pages)))
+    return page_records(parse_pages(latest_landings(pages), record_schema))
 
 
 def newest_record_per_id(records: DataFrame) -> DataFrame:
