@@ -125,3 +125,11 @@ def test_hot_vehicle_is_split_in_the_scope_join(spark):
     assert sum(r.in_scope for r in got) == 4000
     assert {r.vehicle_class for r in got if r.config_id is None} == {"unclassified"}
     assert "skew=true" in plan
+
+
+def test_bodies_are_parsed_once_and_only_for_the_fields_read(spark, sf001):
+    full = plan_of(pages.newest_records(spark, sf001))
+    assert full.count("from_json(") == 1
+    narrow = plan_of(pages.newest_records(spark, sf001, "pad.location.id"))
+    assert narrow.count("from_json(") == 1
+    assert "payloads" in full and "payloads" not in narrow and "launcher_stage" not in narrow
