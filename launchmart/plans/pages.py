@@ -8,7 +8,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from launchmart.functions.columns import days_between, integer_from_text, parse_utc_timestamp, safe_ratio
 from launchmart.operators import profile
@@ -22,8 +21,7 @@ from launchmart.sources.tables import LAUNCH_PAGES, read_table
 
 log = logging.getLogger(__name__)
 
-# The smallest record shape: enough to count records without parsing them.
-RECORD_COUNT_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
+RECORD_COUNT_SCHEMA = P.RECORD_COUNT_SCHEMA
 
 
 def launch_pages(spark: SparkSession, root: str) -> DataFrame:

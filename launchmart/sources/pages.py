@@ -68,6 +68,10 @@ RECORD_SCHEMA = _struct(
 
 CORRUPT = "_corrupt_record"
 
+# The smallest record shape: enough to tell valid pages and count records
+# without parsing the records' fields.
+RECORD_COUNT_SCHEMA = _struct(("id", S))
+
 # Fields every narrowed record schema keeps: the id and the version that
 # choose a launch's newest record.
 RECORD_KEY_FIELDS = ("id", "last_updated")

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from launchmart.operators.flatten import STAGING_COLUMNS, flatten_records
 from launchmart.sources.bronze_store import BronzeStore
-from launchmart.sources.pages import PAGES_TABLE_SCHEMA, page_records, parse_pages, latest_landings
+from launchmart.sources.pages import (
+    PAGES_TABLE_SCHEMA,
+    RECORD_COUNT_SCHEMA,
+    latest_landings,
+    page_records,
+    parse_pages,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +39,15 @@ def read_landed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigg
 
 
 def flatten_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Staging rows of one batch (each file's latest landing in it) and its unparsable pages."""
-    parsed = parse_pages(latest_landings(pages))
-    rows = flatten_records(page_records(parsed))
-    rejected = parsed.where(~F.col("is_valid")).select("source_file", "landed_at")
+    """Staging rows of one batch (each file's latest landing in it) and its unparsable pages.
+
+    The rejected pages are found with the id-only record schema, as in the
+    batch flatten, so that check never runs the full record parse.
+    """
+    latest = latest_landings(pages)
+    rows = flatten_records(page_records(parse_pages(latest)))
+    checked = parse_pages(latest, RECORD_COUNT_SCHEMA)
+    rejected = checked.where(~F.col("is_valid")).select("source_file", "landed_at")
     return rows, rejected
 
 
