@@ -30,7 +30,7 @@ from launchmart.llm.words import LOWER, MARKS, Substrings, slices, spans, utf8
 
 MOST_LABELLED = 20_000
 MOST_TERMS = 4096
-CHI_SQUARED = 30.0
+CHI_SQUARED = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
 
