@@ -143,31 +143,35 @@ def best_combination(price: np.ndarray) -> dict[int, int]:
     return found
 
 
-def plan_sequences(counts: np.ndarray, rounds: int = 400, step: float = 0.5) -> list[tuple[dict[int, int], int]]:
-    """Combinations of lengths and how many sequences use each, covering ``counts[n - 1]`` pieces of every length n."""
-    left, plan = counts.astype(np.int64).copy(), []
-    capacity = len(left)
+def plan_sequences(counts: np.ndarray, rounds: int = 500, step: float = 0.75, rate: float = 0.3, power: float = 1.1) -> list[tuple[dict[int, int], int]]:
+    """Combinations of lengths and how many sequences use each, covering ``counts[n - 1]`` pieces of every length n.
+
+    A length's price is its tokens times a weight that shrinks with the share of
+    its pieces that is covered, and nothing once all are. Each round uses the best
+    combination until ``step`` of the pieces of one of its lengths are covered.
+    """
+    capacity = len(counts)
+    left, plan, tokens = counts.astype(np.int64).copy(), [], np.arange(1, capacity + 1)
     if left[capacity - 1]:
         plan.append(({capacity: 1}, int(left[capacity - 1])))
         left[capacity - 1] = 0
-    wanted, covered = left.astype(float), np.zeros(capacity)
+    wanted, covered = np.maximum(left, 1).astype(float), np.where(left > 0, 0.0, 1.0)
     uses: dict[tuple, float] = defaultdict(float)
-    for _ in range(rounds if left.any() else 0):
-        price = np.where(wanted > 0, np.exp(covered[wanted > 0].min() - covered) / np.maximum(wanted, 1), 0.0)
-        price *= np.arange(1, capacity + 1) * wanted.max()
-        found = best_combination(price)
-        amount = step * min(wanted[n - 1] / k for n, k in found.items())
+    for _ in range(rounds):
+        price = np.where(covered < 1 - 1e-9, tokens**power * np.exp(-rate * covered), 0.0)
+        if not (found := best_combination(price)):
+            break
+        amount = min(min(step, 1 - covered[n - 1]) * wanted[n - 1] / k for n, k in found.items())
         uses[tuple(sorted(found.items()))] += amount
         for n, k in found.items():
-            covered[n - 1] += 4 * k * amount / wanted[n - 1]
-    scale = 4 / max(covered.max(), 1e-9) if uses else 0
-    fill = lambda c: sum(n * k for n, k in c)
-    for found, amount in sorted(uses.items(), key=lambda x: (-fill(x[0]), x[0])):
-        times = min(int(amount * scale), *(int(left[n - 1]) // k for n, k in found))
-        if times and fill(found) >= 0.998 * capacity:
+            covered[n - 1] += k * amount / wanted[n - 1]
+    for found, amount in uses.items():
+        if times := int(amount + 1e-6):
+            times = min(times, *(int(left[n - 1]) // k for n, k in found))
             plan.append((dict(found), times))
             for n, k in found:
                 left[n - 1] -= k * times
+    plan = [p for p in plan if p[1]]
     while left.any():
         found, room, longest = {}, capacity, capacity
         while (fits := np.flatnonzero(left[: min(room, longest)])).size:
