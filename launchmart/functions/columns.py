@@ -27,8 +27,9 @@ PRECISION_ORDER = ("Second", "Minute", "Hour", "Day", "Month", "Year")
 # z for a two-sided 95% Wilson score interval.
 WILSON_Z = 1.96
 
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)$"
-INTEGER_TEXT_PATTERN = r"^-?\d+(\.0+)?$"
+# \z and not $, which also matches before a final line end.
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)\z"
+INTEGER_TEXT_PATTERN = r"^-?\d+(\.0+)?\z"
 SECONDS_PER_DAY = 86400.0
 
 

@@ -7,6 +7,9 @@ table and audit log, upsert, and return the new current bronze.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from launchmart.operators.upsert import merge_actions as plan_merge_actions
 from launchmart.plans.launches import bronze
 from launchmart.plans.pages import flatten_pages, staging_rows
 from launchmart.session import fresh_dir
-from launchmart.sources.bronze_store import AUDIT_SCHEMA, BronzeStore, LoadResult
+from launchmart.sources.bronze_store import AUDIT_SCHEMA, NO_FILES, BronzeStore, LoadResult
 from launchmart.sources.tables import LOAD_AUDIT, read_table
 
 STAGING_NAME = "launches.parquet"
@@ -25,20 +28,30 @@ def open_store(spark: SparkSession, root: str, store_root: str | None = None) ->
     """A bronze store starting from the tables under ``root``.
 
     The given bronze table is the base version and the given audit rows are
-    copied in unchanged, so the store's log continues the existing one.
+    copied in unchanged, so the store's log continues the existing one. A table
+    that is absent counts as empty.
     """
-    store = BronzeStore(spark, store_root or fresh_dir(spark, "bronze-store"), base=bronze(spark, root))
+    store = BronzeStore(spark, store_root or fresh_dir(spark, "bronze-store"), base=if_present(lambda: bronze(spark, root)))
     store.ensure_tables()
-    history = read_table(spark, root, LOAD_AUDIT)
-    store.append_audit(history.select(*[f.name for f in AUDIT_SCHEMA.fields]))
+    history = if_present(lambda: read_table(spark, root, LOAD_AUDIT))
+    if history is not None:
+        store.append_audit(history.select(*[f.name for f in AUDIT_SCHEMA.fields]))
     return store
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in NO_FILES:
+            raise
+        return None
+
+
 def run_load(spark: SparkSession, root: str, store_root: str | None = None) -> tuple[BronzeStore, LoadResult]:
     store = open_store(spark, root, store_root)
     staging_path = f"{store.root}/staging/{STAGING_NAME}"
-    staging = flatten_pages(spark, root, staging_path)
-    result = store.load(staging, STAGING_NAME)
+    result = store.load(lambda: flatten_pages(spark, root, staging_path), STAGING_NAME)
     return store, result
 
 

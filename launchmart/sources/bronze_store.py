@@ -15,6 +15,7 @@ import datetime as dt
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -40,6 +41,9 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+# Error conditions of reading a table folder that is absent or still empty.
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGING_COLUMNS])
 
 
@@ -84,7 +88,9 @@ class BronzeStore:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.bronze_root).select("run_id").distinct()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NO_FILES:
+                raise
             return None
 
     def current_run_id(self) -> str | None:
@@ -106,9 +112,12 @@ class BronzeStore:
         version = self.spark.read.parquet(self.bronze_root).where(F.col("run_id") == run_id)
         return version.select(*STAGING_COLUMNS)
 
-    def load(self, source: DataFrame, source_name: str) -> LoadResult:
+    def load(self, source: DataFrame | Callable[[], DataFrame], source_name: str) -> LoadResult:
         """Upsert ``source`` into bronze and append one audit row, success or failed.
 
+        ``source`` may be a function that prepares the rows; its failure is
+        audited like any other.
+
         The action counts are computed first from the keys and versions only;
         when nothing would change no new version is written. A failure is
         audited with 0 inserted and 0 updated and then re-raised, so a caller
@@ -120,6 +129,7 @@ class BronzeStore:
         clock = time.monotonic()
         rows_in_source = inserted = updated = 0
         try:
+            source = source() if callable(source) else source
             target = self.current()
             rows_in_source = source.count()
             merged = guarded_upsert(target, source)

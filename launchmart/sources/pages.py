@@ -66,8 +66,6 @@ RECORD_SCHEMA = _struct(
     ("orbital_launch_attempt_count", S),
 )
 
-CORRUPT = "_corrupt_record"
-
 # The smallest record shape: enough to tell valid pages and count records
 # without parsing the records' fields.
 RECORD_COUNT_SCHEMA = _struct(("id", S))
@@ -115,24 +113,26 @@ def latest_landings(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_schema(record_schema: T.StructType = RECORD_SCHEMA) -> T.StructType:
-    return _struct(("count", S), ("next", S), ("results", T.ArrayType(record_schema)), (CORRUPT, S))
+# Wrapping a body in brackets makes the parser read to its end: text after the
+# object, or a second object, breaks the array or adds an element to it.
+PAGE_SCHEMA = T.ArrayType(_struct(("count", S), ("next", S), ("results", T.ArrayType(S))))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Parse each body and add lineage and validity.
 
-    Adds ``ingest_date`` and ``page_number`` from the file name, ``page`` (the
-    parsed object) and ``is_valid``: the body is one JSON object with a
-    ``results`` array. A record-level type mismatch keeps the page valid; its
-    odd fields read as null. ``record_schema`` names the record fields to
-    extract; a narrower one parses faster.
+    Adds ``ingest_date`` and ``page_number`` from the file name, the page's
+    fields and ``is_valid``: the whole body is one JSON object with a
+    ``results`` array. Each record is parsed from its own text, so odd
+    contents or an element that is no object leave the page valid and read as
+    null. ``record_schema`` names the record fields to extract; a narrower one
+    parses faster.
     """
-    page = F.from_json("body", page_schema(record_schema), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    parsed = pages.withColumn("page", page)
-    valid = F.col("page.results").isNotNull() & (
-        F.col(f"page.{CORRUPT}").isNull() | F.try_parse_json("body").isNotNull()
-    )
+    page = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), PAGE_SCHEMA, STRICT_JSON)
+    parsed = pages.withColumn("pages", page).withColumn("page", F.get("pages", F.lit(0)))
+    valid = (F.size("pages") == 1) & F.col("page.results").isNotNull()
+    records = F.transform("page.results", lambda r: F.from_json(r, record_schema))
     return parsed.select(
         "source_file",
         "landed_at",
@@ -141,7 +141,7 @@ def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -
         page_number_of("source_file").alias("page_number"),
         F.col("page.count").alias("count_text"),
         F.col("page.next").alias("next"),
-        F.col("page.results").alias("results"),
+        records.alias("results"),
         F.coalesce(valid, F.lit(False)).alias("is_valid"),
     )
 

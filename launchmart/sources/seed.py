@@ -24,7 +24,16 @@ SEED_SCHEMA = T.StructType(
     ]
 )
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+# White space around names is part of them, so neither reading nor writing trims it.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # On read, an unquoted empty field is replaced by the parser's null marker and
 # a quoted empty field by the empty string. Spark nulls only values equal to

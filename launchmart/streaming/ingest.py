@@ -22,7 +22,6 @@ from launchmart.sources.bronze_store import BronzeStore
 from launchmart.sources.pages import (
     PAGES_TABLE_SCHEMA,
     RECORD_COUNT_SCHEMA,
-    latest_landings,
     page_records,
     parse_pages,
 )
@@ -39,14 +38,13 @@ def read_landed_pages(spark: SparkSession, landing_dir: str, max_files_per_trigg
 
 
 def flatten_batch(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Staging rows of one batch (each file's latest landing in it) and its unparsable pages.
+    """Staging rows of one batch, every landing of a file included, and its unparsable pages.
 
     The rejected pages are found with the id-only record schema, as in the
     batch flatten, so that check never runs the full record parse.
     """
-    latest = latest_landings(pages)
-    rows = flatten_records(page_records(parse_pages(latest)))
-    checked = parse_pages(latest, RECORD_COUNT_SCHEMA)
+    rows = flatten_records(page_records(parse_pages(pages)))
+    checked = parse_pages(pages, RECORD_COUNT_SCHEMA)
     rejected = checked.where(~F.col("is_valid")).select("source_file", "landed_at")
     return rows, rejected
 
