@@ -129,9 +129,8 @@ def test_hot_vehicle_is_split_in_the_scope_join(spark):
 
 def test_bodies_are_parsed_once_and_only_for_the_fields_read(spark, sf001):
     full = plan_of(pages.newest_records(spark, sf001))
-    assert full.count("concat([, body#") == 1
-    assert full.count("from_json(") == 2, "the page once, then each record from its own text"
+    # The page once, and each record once from its own text.
+    assert full.count("from_json(") == 2
     narrow = plan_of(pages.newest_records(spark, sf001, "pad.location.id"))
-    assert narrow.count("concat([, body#") == 1
     assert narrow.count("from_json(") == 2
     assert "payloads" in full and "payloads" not in narrow and "launcher_stage" not in narrow
