@@ -108,7 +108,9 @@ def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", t
     ``sample`` (doc_id, text, label) must be bounded: its examples are held by
     every task.
     """
-    sample = stored(sample, "toxicity-examples")
+    # Copies are one piece of evidence: counted apart, they would tie all their words to their label.
+    once = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    sample = stored(once.select("doc_id", "text", "label"), "toxicity-examples")
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
