@@ -29,7 +29,7 @@ from launchmart.llm.tables import read, stored
 from launchmart.llm.words import LOWER, MARKS, Substrings, slices, spans, utf8
 
 MOST_LABELLED = 20_000
-MOST_TERMS = 4096
+MOST_TERMS = 256
 CHI_SQUARED = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
