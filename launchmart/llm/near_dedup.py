@@ -14,6 +14,11 @@ same set form one class at once; everything below works on classes.
 3. The share of equal registers, corrected for accidental agreement, estimates
    the Jaccard similarity and drops candidates that are clearly too far apart.
 4. The rest are verified on their full sets, and connected components follow.
+5. A large bucket whose members all came into one component is settled. The
+   others are dealt anew by one to DEEPER further bands, in STRIDES orders, and
+   steps 2 to 4 run once more on these smaller buckets. Texts that merely share a
+   template part this way, while two texts at the threshold agree on about eleven
+   of the 25 bands and so keep meeting.
 
 A document with fewer than five words is the one run of all its words. Null, empty
 and blank texts have no set: they stand alone. Rows that repeat are copies; rows
@@ -39,6 +44,8 @@ MANTISSA = 10
 BAND = 5
 SMALL = 8
 PIVOTS = 3
+DEEPER = 4
+STRIDES = 3
 #: Standard errors by which an estimate may miss the threshold and still be verified.
 SLACK = 5.0
 
@@ -108,29 +115,66 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(summarise, f"doc_id {kind}, n_shingles long, set_key binary, registers binary")
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of set keys that share a band, as the module describes."""
+def banded(classes: DataFrame) -> DataFrame:
+    """Each class as ``node`` with the hashes of all ``bands`` of its sketch."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [band_keys(np.frombuffer(r.as_py(), dtype=np.uint16)) for r in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["node", "bands"])
 
-    dealt = classes.select("set_key", "registers").mapInArrow(bands, "node binary, bands array<long>").select("node", F.explode("bands").alias("band"))
-    shared = dealt.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(dealt.join(shared, "band"), "band-members")
+    return classes.select("set_key", "registers").mapInArrow(bands, "node binary, bands array<long>")
+
+
+def shared_buckets(dealt: DataFrame) -> DataFrame:
+    """The rows (node, bucket) whose bucket holds others too, with its size ``n``."""
+    sizes = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(dealt.join(sizes, "bucket"), "bucket-members")
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that share a bucket of size ``n``, as the module describes."""
     central = members.groupBy("node").agg(F.sum("n").alias("links"))
     small, large = members.where(F.col("n") <= SMALL), members.where(F.col("n") > SMALL)
-    pairs = small.select("band", F.col("node").alias("a")).join(small.select("band", F.col("node").alias("b")), "band").where("a < b").select("a", "b")
+    pairs = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b").select("a", "b")
     ranked = large.join(central, "node")
-    chosen = [F.max_by("node", F.struct("links", "node"))] + [F.max_by("node", F.xxhash64("node", "band", F.lit(i))) for i in range(PIVOTS)]
-    pivots = ranked.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
-    stars = large.join(pivots, "band").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
+    chosen = [F.max_by("node", F.struct("links", "node"))] + [F.max_by("node", F.xxhash64("node", "bucket", F.lit(i))) for i in range(PIVOTS)]
+    pivots = ranked.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+    stars = large.join(pivots, "bucket").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
     return pairs.union(stars.select(F.least("node", "pivot"), F.greatest("node", "pivot"))).distinct()
 
 
-def links(docs: DataFrame, classes: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Pairs of set keys whose full sets reach the similarity."""
+def split_unsettled(classes: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the large buckets that hold several components, dealt anew by further bands of their sketches."""
+    large = members.where(F.col("n") > SMALL).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unsettled = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
+    left = large.select("node", "bucket").join(unsettled.select("bucket"), "bucket", "left_semi").join(banded(classes), "node")
+    place = F.array_position("bands", F.col("bucket")).cast("int") - 1
+    further = lambda stride, step: F.element_at("bands", (place + stride * step) % (REGISTERS // BAND) + 1)
+    keys = [F.xxhash64("bucket", F.lit(s), *[further(s, k) for k in range(1, d + 1)]) for s in range(1, STRIDES + 1) for d in range(1, DEEPER + 1)]
+    return left.select("node", F.explode(F.array(*keys)).alias("bucket"))
+
+
+def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one component yet."""
+    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    rooted = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return rooted.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
+def linked_components(docs: DataFrame, classes: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``node`` and ``root`` of every class that is similar to another one."""
+    members = shared_buckets(banded(classes).select("node", F.explode("bands").alias("bucket")))
+    found = stored(links(docs, classes, promising_pairs(classes, candidates(members), percent), percent, id_col, text_col), "links")
+    roots = components(found)
+    rest = apart(candidates(shared_buckets(split_unsettled(classes, members, roots))), roots)
+    pairs = promising_pairs(classes, rest, percent)
+    more = stored(links(docs, classes, pairs, percent, id_col, text_col), "links")
+    return roots if more.isEmpty() else components(found.union(more))
+
+
+def promising_pairs(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and sketches leave it open that they reach the similarity."""
     share = percent / 100
     least = share - SLACK * float(np.sqrt(share * (1 - share) / REGISTERS))
 
@@ -142,8 +186,12 @@ def links(docs: DataFrame, classes: DataFrame, percent: int, id_col: str, text_c
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(near)
 
     side = lambda name: classes.select(F.col("set_key").alias(name), F.col("registers").alias(f"registers_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-    sized = candidates(classes).join(side("a"), "a").join(side("b"), "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    pairs = stored(sized.select("a", "b", "registers_a", "registers_b").mapInArrow(promising, "a binary, b binary"), "candidate-pairs")
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return stored(sized.select("a", "b", "registers_a", "registers_b").mapInArrow(promising, "a binary, b binary"), "candidate-pairs")
+
+
+def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
@@ -191,7 +239,7 @@ def find_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     rows = stored(sketches(docs, id_col, text_col), "sketches")
     classes = rows.where("set_key is not null").groupBy("set_key", "n_shingles", "registers").agg(F.min("doc_id").alias("member"))
     classes = stored(classes, "set-classes")
-    roots = components(links(docs, classes, percent, id_col, text_col))
+    roots = linked_components(docs, classes, percent, id_col, text_col)
     joined = classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     named = joined.join(joined.groupBy("root").agg(F.min("member").alias("component_id")), "root").select("set_key", "component_id")
     found = rows.drop("registers").join(named, "set_key", "left").withColumn("component_id", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))

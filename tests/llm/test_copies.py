@@ -81,6 +81,18 @@ def test_large_group_of_near_copies(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_near_copies_behind_a_common_template(spark):
+    """Made-up forms that share two thirds of their words; each is filled in twice, with one word changed."""
+    rng = random.Random(2)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    form, texts = fresh(200), []
+    for k in range(150):
+        own = fresh(100)
+        texts += [" ".join(form + own), " ".join(form + own[:50] + fresh(1) + own[51:])]
+    found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_passages(spark, rows):
     rows = [r for r in rows if r[0] is not None]
     texts = {r[0]: (r[1] or "").encode() for r in rows}
