@@ -6,6 +6,10 @@ included) only when both versions are non-null and the source's is greater
 as text; otherwise it stays. Target rows are never deleted or
 deduplicated, so null-key rows and repeated ids already in the target stay,
 each copy compared on its own. Source rows with a null key are quarantined.
+
+A target may carry the column ``awaits_version``. It marks rows that an earlier
+upsert inserted without a version: the first source row that has one replaces
+them, so the order in which records arrive doesn't matter.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from launchmart.operators.launches import dedupe_latest
 
+AWAITS_VERSION = "awaits_version"
 INSERT, UPDATE, KEEP, NONE = "insert", "update", "keep", "none"
 
 
@@ -43,6 +48,10 @@ def guarded_upsert(
     columns = target.columns
     loadable, _ = quarantine(source, key)
     src = dedupe_latest(loadable, key, version)
+    newer = F.col(f"_s_{version}") > F.col(f"_t_{version}")
+    if AWAITS_VERSION in columns:
+        src = src.withColumn(AWAITS_VERSION, F.col(version).isNull())
+        newer = F.coalesce(newer, F.col(f"_t_{AWAITS_VERSION}") & F.col(f"_s_{version}").isNotNull())
     tgt_null = target.where(F.col(key).isNull()).select(*columns, F.lit(KEEP).alias("_action"))
     tgt = target.where(F.col(key).isNotNull())
     stored_side = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.xxhash64(key).alias("_t_h"))
@@ -52,7 +61,7 @@ def guarded_upsert(
     same_key = (F.col("_t_h") == F.col("_s_h")) & (F.col(f"_t_{key}") == F.col(f"_s_{key}"))
     matched = stored_side.join(source_side, same_key, "left")
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    newer = F.coalesce(F.col(f"_s_{version}") > F.col(f"_t_{version}"), F.lit(False))
+    newer = F.coalesce(newer, F.lit(False))
     action = F.when(~in_s, F.lit(KEEP)).when(newer, F.lit(UPDATE)).otherwise(F.lit(NONE))
     take_source = in_s & newer
     stored = matched.select(

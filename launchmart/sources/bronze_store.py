@@ -7,6 +7,9 @@ audit row. The current bronze is the version of the newest ``success`` audit
 row that has one; a failed or interrupted load therefore never changes what
 readers see. Before the first load the current bronze is an optional base
 table given at construction. The store assumes one writer at a time.
+
+A version also keeps, out of readers' sight, which of its rows a load inserted
+without a ``last_updated``: those give way to the first record that has one.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchmart.operators.flatten import STAGING_COLUMNS
-from launchmart.operators.upsert import INSERT, UPDATE, guarded_upsert
+from launchmart.operators.upsert import AWAITS_VERSION, INSERT, UPDATE, guarded_upsert
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +48,10 @@ AUDIT_SCHEMA = T.StructType(
 NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGING_COLUMNS])
+# Stored versions; those written before the mark existed read it as null, which awaits nothing.
+VERSION_SCHEMA = T.StructType(
+    [*BRONZE_SCHEMA.fields, T.StructField(AWAITS_VERSION, T.BooleanType()), T.StructField("run_id", T.StringType())]
+)
 
 
 @dataclass
@@ -104,13 +111,16 @@ class BronzeStore:
 
     def current(self) -> DataFrame:
         """The current bronze table (all string columns)."""
+        return self._current().select(*STAGING_COLUMNS)
+
+    def _current(self) -> DataFrame:
+        """The current bronze table with the mark of rows that await a version."""
         run_id = self.current_run_id()
         if run_id is None:
             if self.base is not None:
-                return self.base.select(*STAGING_COLUMNS)
-            return self.spark.createDataFrame([], BRONZE_SCHEMA)
-        version = self.spark.read.parquet(self.bronze_root).where(F.col("run_id") == run_id)
-        return version.select(*STAGING_COLUMNS)
+                return self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION))
+            return self.spark.createDataFrame([], BRONZE_SCHEMA).withColumn(AWAITS_VERSION, F.lit(False))
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.bronze_root).where(F.col("run_id") == run_id).drop("run_id")
 
     def load(self, source: DataFrame | Callable[[], DataFrame], source_name: str) -> LoadResult:
         """Upsert ``source`` into bronze and append one audit row, success or failed.
@@ -130,7 +140,7 @@ class BronzeStore:
         rows_in_source = inserted = updated = 0
         try:
             source = source() if callable(source) else source
-            target = self.current()
+            target = self._current()
             rows_in_source = source.count()
             merged = guarded_upsert(target, source)
             counts = merged.agg(

@@ -193,6 +193,15 @@ def test_audited_load_success_repeat_and_failure(spark, tmp_dir):
     assert (audit[2].rows_inserted, audit[2].rows_updated) == (0, 0)
 
 
+def test_a_row_inserted_without_a_version_gives_way_to_the_first_that_has_one(spark, tmp_dir):
+    base = bronze_df(spark, [dict(launch_id="old", name="stored")])
+    store = BronzeStore(spark, f"{tmp_dir}/unversioned-store", base=base)
+    rows = lambda version, name: bronze_df(spark, [dict(launch_id=i, last_updated=version, name=name) for i in ("old", "new")])
+    moved = [store.load(rows(*r), "staging.parquet") for r in ((None, "first"), (None, "second"), ("2020", "third"), (None, "fourth"), ("2019", "fifth"))]
+    assert [(r.rows_inserted, r.rows_updated) for r in moved] == [(1, 0), (0, 0), (0, 1), (0, 0), (0, 0)]
+    assert {(r.launch_id, r.last_updated, r.name) for r in store.current().collect()} == {("old", None, "stored"), ("new", "2020", "third")}
+
+
 def _land(spark, landing, rows):
     pages_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
 
