@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from launchmart.functions.columns import safe_ratio, wilson_bounds
 from launchmart.operators import configs as C
 from launchmart.operators import kpi
+from launchmart.operators.joins import lookup
 from launchmart.operators.launches import seed_classes
 from launchmart.plans.launches import current_launches, scoped, silver_launches
 from launchmart.session import fresh_dir, materialize
@@ -43,6 +44,18 @@ def config_family_bridge(spark: SparkSession, root: str) -> DataFrame:
     return C.family_bridge(launcher_configs(spark, root))
 
 
+def family_maturation_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Running reliability and cadence of each vehicle family, aligned to the family's first flight.
+
+    A new configuration continues its family's record here instead of starting
+    at flight 1. A configuration listed in several families counts in each;
+    launches of unlisted configurations count in none.
+    """
+    bridge = C.family_bridge(launcher_configs(spark, root)).select(F.col("config_id").cast("string").alias("config_id"), "family_id")
+    flights = lookup(scoped(spark, root), bridge.distinct(), "config_id")
+    return kpi.maturation_curve(kpi.flight_numbers(flights, "family_id"), "family_id")
+
+
 def vehicle_family_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Reliability per vehicle family over in-scope launches, pooling the family's configurations.
 
