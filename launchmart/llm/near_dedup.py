@@ -15,10 +15,8 @@ same set form one class at once; everything below works on classes.
    the Jaccard similarity and drops candidates that are clearly too far apart.
 4. The rest are verified on their full sets, and connected components follow.
 5. A large bucket whose members all came into one component is settled. The
-   others are dealt anew by one to DEEPER further bands, in STRIDES orders, and
-   steps 2 to 4 run once more on these smaller buckets. Texts that merely share a
-   template part this way, while two texts at the threshold agree on about eleven
-   of the 25 bands and so keep meeting.
+   classes of the others are joined by their rarest runs of words, which finds every
+   pair of them that reaches the similarity, and steps 3 and 4 run once more.
 
 A document with fewer than five words is the one run of all its words. Null, empty
 and blank texts have no set: they stand alone. Rows that repeat are copies; rows
@@ -44,8 +42,8 @@ MANTISSA = 10
 BAND = 5
 SMALL = 8
 PIVOTS = 3
-DEEPER = 4
-STRIDES = 3
+#: Counters that the runs of words share when they are put in order of their frequency.
+SLOTS = 1 << 20
 #: Standard errors by which an estimate may miss the threshold and still be verified.
 SLACK = 5.0
 
@@ -144,32 +142,71 @@ def candidates(members: DataFrame) -> DataFrame:
     return pairs.union(stars.select(F.least("node", "pivot"), F.greatest("node", "pivot"))).distinct()
 
 
-def split_unsettled(classes: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of the large buckets that hold several components, dealt anew by further bands of their sketches."""
-    large = members.where(F.col("n") > SMALL).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
-    left = large.select("node", "bucket").join(unsettled.select("bucket"), "bucket", "left_semi").join(banded(classes), "node")
-    place = F.array_position("bands", F.col("bucket")).cast("int") - 1
-    further = lambda stride, step: F.element_at("bands", (place + stride * step) % (REGISTERS // BAND) + 1)
-    keys = [F.xxhash64("bucket", F.lit(s), *[further(s, k) for k in range(1, d + 1)]) for s in range(1, STRIDES + 1) for d in range(1, DEEPER + 1)]
-    return left.select("node", F.explode(F.array(*keys)).alias("bucket"))
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the classes in large buckets that hold several components."""
+    large = members.where(F.col("n") > SMALL).select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = large.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
+    return large.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "root").distinct()
 
 
-def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one component yet."""
-    of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-    rooted = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return rooted.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+def sharing_rare_runs(full: DataFrame, left: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``left`` in different components that may reach the similarity, by their rarest runs of words.
+
+    Sets of n runs that reach it share one of their first ``n - percent / 100 * n + 1``
+    in any common order. Rare runs come first, by counts that several runs may share:
+    that makes the order less sharp, and the result no smaller.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for s in batch.column(0):
+                np.add.at(total, np.frombuffer(s.as_py(), dtype=np.uint64) % np.uint64(SLOTS), 1)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+
+    sets = stored(full.withColumnRenamed("set_key", "node").join(left, "node").select("node", "root", "hashes"), "unsettled-sets")
+    counts = sets.select("hashes").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(SLOTS, dtype=np.int64)
+    common[counts["slot"].to_numpy(dtype=np.int64)] = counts["n"]
+    common = full.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, 256) for b in batches for k in range(0, b.num_rows, 256)):
+            row, run, size, at = [], [], [], []
+            for i, s in enumerate(batch.column(2)):
+                hashes = np.frombuffer(s.as_py(), dtype=np.uint64)
+                n = common.value[hashes % np.uint64(SLOTS)]
+                first = np.lexsort((hashes, n))[: len(hashes) + 1 + -percent * len(hashes) // 100]
+                place = np.flatnonzero(n[first] > 1)
+                row.append(np.full(len(place), i)), run.append(hashes[first[place]]), size.append(np.full(len(place), len(hashes))), at.append(place)
+            row, run, size, at = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (row, run, size, at))
+            columns = [pa.array(run.astype(np.uint64).view(np.int64)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(size), pa.array(at)]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "node", "root", "size", "at"])
+
+    runs = stored(sets.mapInArrow(rarest, "run long, node binary, root binary, size long, at long"), "rare-runs")
+    mixed = runs.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least != greatest")
+    runs = stored(runs.join(mixed.select("run"), "run", "left_semi"), "rare-runs")
+    side = lambda end: runs.select("run", F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("root", "size", "at")])
+    # What two sets share is at most what follows the first run they have in common.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    reach = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    one, two = side("a"), side("b")
+    return one.join(two, (one["run"] == two["run"]) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & reach).select("a", "b").distinct()
 
 
 def linked_components(docs: DataFrame, classes: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``node`` and ``root`` of every class that is similar to another one."""
     members = shared_buckets(banded(classes).select("node", F.explode("bands").alias("bucket")))
-    found = stored(links(docs, classes, promising_pairs(classes, candidates(members), percent), percent, id_col, text_col), "links")
+    pairs = promising_pairs(classes, candidates(members), percent)
+    full = full_sets(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), id_col, text_col)
+    found = stored(links(full, pairs, percent), "links")
     roots = components(found)
-    rest = apart(candidates(shared_buckets(split_unsettled(classes, members, roots))), roots)
-    pairs = promising_pairs(classes, rest, percent)
-    more = stored(links(docs, classes, pairs, percent, id_col, text_col), "links")
+    left = stored(unsettled(members, roots), "unsettled")
+    if left.isEmpty():
+        return roots
+    full = full_sets(docs, classes, left.select(F.col("node").alias("set_key")), id_col, text_col)
+    more = stored(links(full, promising_pairs(classes, sharing_rare_runs(full, left, percent), percent), percent), "links")
     return roots if more.isEmpty() else components(found.union(more))
 
 
@@ -190,8 +227,8 @@ def promising_pairs(classes: DataFrame, pairs: DataFrame, percent: int) -> DataF
     return stored(sized.select("a", "b", "registers_a", "registers_b").mapInArrow(promising, "a binary, b binary"), "candidate-pairs")
 
 
-def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
+def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``set_key`` and all ``hashes`` of the classes whose keys are ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
@@ -199,9 +236,13 @@ def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, i
             keys = [blake2b(s.tobytes(), digest_size=16).digest() for s in found]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())], ["set_key", "hashes"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "member"), "set_key")
+    needed = wanted.join(classes.select("set_key", "member"), "set_key")
     texts = docs.select(F.col(id_col).alias("member"), F.col(text_col).alias("text")).join(needed.select("member").distinct(), "member", "left_semi")
-    full = stored(texts.select("text").mapInArrow(sets, "set_key binary, hashes binary").join(needed.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "shingle-sets")
+    return stored(texts.select("text").mapInArrow(sets, "set_key binary, hashes binary").join(needed.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "shingle-sets")
+
+
+def links(full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 256) for b in batches for k in range(0, b.num_rows, 256)):

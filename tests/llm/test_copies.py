@@ -93,6 +93,18 @@ def test_near_copies_behind_a_common_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_copies_that_share_little_but_a_template(spark):
+    """Made-up forms with short entries: any two are just below the similarity, and those with two more words in common just above."""
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    form, texts = fresh(230), []
+    for _ in range(150):
+        both = fresh(2)
+        texts += [" ".join(form + both + fresh(19)), " ".join(form + both + fresh(19))]
+    found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_passages(spark, rows):
     rows = [r for r in rows if r[0] is not None]
     texts = {r[0]: (r[1] or "").encode() for r in rows}
