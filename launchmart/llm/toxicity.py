@@ -1,8 +1,9 @@
 """Scoring documents for toxicity by their nearest labelled examples.
 
 A bounded number of labelled documents (``most``) are the examples. Terms whose
-presence depends on the label (chi-squared test, at most MOST_TERMS of them)
-span the space; document frequencies are counted over the whole corpus. Every
+presence depends on the label by a chi-squared test span the space, all of them.
+How strict the test is, a fifth of the examples decides, scored by the others.
+Document frequencies are counted over the whole corpus. Every
 document is compared with the examples by exact TF-IDF cosine. The examples'
 inverted index is cut into blocks that know the largest weight of each term, so
 blocks that cannot hold one of the nearest examples are skipped without changing
@@ -29,8 +30,8 @@ from launchmart.llm.tables import read, stored
 from launchmart.llm.words import LOWER, MARKS, Substrings, slices, spans, utf8
 
 MOST_LABELLED = 20_000
-MOST_TERMS = 256
-CHI_SQUARED = 20.0
+#: Least values of the chi-squared test to choose from.
+CHI_SQUARED = (10.8, 20.0, 40.0)
 NEIGHBOURS = 15
 BLOCK = 64
 
@@ -102,11 +103,24 @@ class Examples:
         return float((weight @ self.labels[found] + self.share) / (weight.sum() + 1)), list(self.ids[found])
 
 
-def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text", neighbours: int = NEIGHBOURS) -> DataFrame:
+def best_significance(sample: DataFrame, neighbours: int) -> float:
+    """The value of CHI_SQUARED with the fewest errors on a fifth of the examples, scored by the others; of equal ones the least."""
+    part = F.pmod(F.xxhash64("text"), F.lit(5))
+    tried, others = sample.where(part == 0), sample.where(part != 0)
+
+    def errors(significance: float) -> int:
+        scores = score_toxicity(tried, others, neighbours=neighbours, significance=significance)
+        return scores.join(tried.select("doc_id", "label"), "doc_id").where((F.col("score") >= 0.5) != (F.col("label") == 1)).count()
+
+    return min(CHI_SQUARED, key=errors)
+
+
+def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text", neighbours: int = NEIGHBOURS, significance: float | None = None) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) of every document.
 
     ``sample`` (doc_id, text, label) must be bounded: its examples are held by
-    every task.
+    every task. Without a ``significance``, the least value of the chi-squared test
+    for a term, the examples choose it.
     """
     # Copies are one piece of evidence: counted apart, they would tie all their words to their label.
     once = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
@@ -121,11 +135,13 @@ def score_toxicity(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), pa.array(toxic.astype(np.int64))], ["term", "n", "toxic"])
 
     size = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+    if significance is None:
+        significance = best_significance(sample, neighbours) if 0 < size["toxic"] < size["n"] else CHI_SQUARED[0]
     a, n, t, every = F.col("toxic").cast("double"), F.col("n").cast("double"), float(size["toxic"]), float(size["n"])
     chi = every * F.pow(a * every - n * t, 2) / (n * (every - n) * F.lit(t) * F.lit(every - t))
     counted = sample.select("text", "label").mapInArrow(presence, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = counted.where((F.col("n") > 2) & (F.col("n") < every)).withColumn("chi", chi).where(F.col("chi") >= CHI_SQUARED) if 0 < t < every else counted.limit(0).withColumn("chi", F.lit(0.0))
-    known = np.sort(np.array([r["term"] for r in telling.orderBy(F.desc("chi"), "term").limit(MOST_TERMS).collect()], dtype=np.int64).view(np.uint64))
+    telling = counted.where((F.col("n") > 2) & (F.col("n") < every)).withColumn("chi", chi).where(F.col("chi") >= significance) if 0 < t < every else counted.limit(0).withColumn("chi", F.lit(0.0))
+    known = np.sort(np.array([r["term"] for r in telling.select("term").collect()], dtype=np.int64).view(np.uint64))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(len(known), dtype=np.int64), 0

@@ -36,6 +36,16 @@ def test_odd_documents_get_scores(spark, score):
     assert score(docs.limit(0), sample).count() == 0
 
 
+def test_weaker_toxic_words_count_beside_many_strong_ones(spark):
+    """Made-up labelled documents: 300 words mark clean ones strongly, and each toxic word is in a tenth of the toxic ones."""
+    strong = " ".join(f"good{k}" for k in range(300))
+    texts = [(f"{strong} a{i}", 0) for i in range(200)] + [(f"plain{i}", 0) for i in range(300)] + [(f"bad{i % 10} b{i}", 1) for i in range(200)]
+    sample = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    found = {r.doc_id: r for r in score_toxicity(spark.createDataFrame([(1, "so bad3"), (2, "so plain")], "doc_id long, text string"), sample).collect()}
+    assert found[1].score > 0.5 and found[1].evidence
+    assert found[2].score < 0.5
+
+
 def test_folds_are_fixed(spark):
     import zlib
 
