@@ -14,7 +14,7 @@ them, so the order in which records arrive doesn't matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchmart.operators.launches import dedupe_latest
@@ -28,49 +28,63 @@ def quarantine(source: DataFrame, key: str = "launch_id") -> tuple[DataFrame, Da
     return source.where(F.col(key).isNotNull()), source.where(F.col(key).isNull())
 
 
-def guarded_upsert(
-    target: DataFrame, source: DataFrame, key: str = "launch_id", version: str = "last_updated"
-) -> DataFrame:
-    """The new target rows, each with ``_action``: insert, update, none (matched,
-    kept) or keep (not in the source).
+def replace_older(target: DataFrame, src: DataFrame, key: str = "launch_id", version: str = "last_updated") -> DataFrame:
+    """The rows of ``target``, each replaced by its newer row in ``src`` if there is one, with ``_action``:
+    update, none (matched, kept) or keep (not in the source).
 
-    The source is first reduced to one row per key. Stored rows go through a
-    left equi-join with it, so a key repeated many times in the target is a
-    skewed left side that adaptive execution can split across tasks (a full
-    outer join could not be split). The join is on (hash of key, key): the
-    reduced source is partitioned by the key alone, so the extra join column
-    makes Spark shuffle both sides for the join itself, which is what lets
-    adaptive execution split a skewed partition. New keys are the source rows
-    anti-joined with the target's distinct keys, which are reduced map-side
-    first. Null-key target rows skip the joins entirely (they can never
+    ``src`` has one row per key. Stored rows go through a left equi-join with
+    it, so a key repeated many times in the target is a skewed left side that
+    adaptive execution can split across tasks (a full outer join could not be
+    split). The join is on (hash of key, key): a reduced source is partitioned
+    by the key alone, so the extra join column makes Spark shuffle both sides
+    for the join itself, which is what lets adaptive execution split a skewed
+    partition. Null-key target rows skip the join entirely (they can never
     match), so they cannot pile up in one join partition.
     """
     columns = target.columns
-    loadable, _ = quarantine(source, key)
-    src = dedupe_latest(loadable, key, version)
-    newer = F.col(f"_s_{version}") > F.col(f"_t_{version}")
     if AWAITS_VERSION in columns:
         src = src.withColumn(AWAITS_VERSION, F.col(version).isNull())
-        newer = F.coalesce(newer, F.col(f"_t_{AWAITS_VERSION}") & F.col(f"_s_{version}").isNotNull())
-    tgt_null = target.where(F.col(key).isNull()).select(*columns, F.lit(KEEP).alias("_action"))
-    tgt = target.where(F.col(key).isNotNull())
-    stored_side = tgt.select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.xxhash64(key).alias("_t_h"))
+    matched = target.where(F.col(key).isNotNull()).select(*[F.col(c).alias(f"_t_{c}") for c in columns], F.xxhash64(key).alias("_t_h"))
     source_side = src.select(
         *[F.col(c).alias(f"_s_{c}") for c in columns], F.xxhash64(key).alias("_s_h"), F.lit(True).alias("_in_s")
     )
     same_key = (F.col("_t_h") == F.col("_s_h")) & (F.col(f"_t_{key}") == F.col(f"_s_{key}"))
-    matched = stored_side.join(source_side, same_key, "left")
+    matched = matched.join(source_side, same_key, "left")
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    newer = F.coalesce(newer, F.lit(False))
-    action = F.when(~in_s, F.lit(KEEP)).when(newer, F.lit(UPDATE)).otherwise(F.lit(NONE))
-    take_source = in_s & newer
+    take_source = in_s & is_newer(f"_s_{version}", f"_t_{version}", f"_t_{AWAITS_VERSION}" if AWAITS_VERSION in columns else None)
+    action = F.when(~in_s, F.lit(KEEP)).when(take_source, F.lit(UPDATE)).otherwise(F.lit(NONE))
     stored = matched.select(
         *[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in columns],
         action.alias("_action"),
     )
-    new_keys = src.join(tgt.select(key).distinct(), key, "left_anti")
-    inserted = new_keys.select(*columns, F.lit(INSERT).alias("_action"))
-    return stored.unionByName(inserted).unionByName(tgt_null)
+    return stored.unionByName(target.where(F.col(key).isNull()).select(*columns, F.lit(KEEP).alias("_action")))
+
+
+def is_newer(incoming: str, present: str, awaits: str | None = None) -> Column:
+    """Whether a record with version ``incoming`` replaces a stored one with version ``present``."""
+    newer = F.col(incoming) > F.col(present)
+    if awaits:
+        newer = F.coalesce(newer, F.col(awaits) & F.col(incoming).isNotNull())
+    return F.coalesce(newer, F.lit(False))
+
+
+def guarded_upsert(
+    target: DataFrame, source: DataFrame, key: str = "launch_id", version: str = "last_updated"
+) -> DataFrame:
+    """The new target rows, each with ``_action``: insert, update, none (matched,
+    kept) or keep (not in the source).
+
+    The source is first reduced to one row per key. New keys are those not
+    among the stored keys that occur in the source, so only as many stored
+    keys as the source has are shuffled to find them.
+    """
+    loadable, _ = quarantine(source, key)
+    src = dedupe_latest(loadable, key, version)
+    known = target.select(key).join(src.select(key), key, "left_semi").distinct()
+    inserted = src.join(known, key, "left_anti")
+    if AWAITS_VERSION in target.columns:
+        inserted = inserted.withColumn(AWAITS_VERSION, F.col(version).isNull())
+    return replace_older(target, src, key, version).unionByName(inserted.select(*target.columns, F.lit(INSERT).alias("_action")))
 
 
 def merge_actions(target: DataFrame, source: DataFrame, key: str = "launch_id", version: str = "last_updated") -> DataFrame:

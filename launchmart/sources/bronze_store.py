@@ -1,15 +1,17 @@
-"""Bronze as immutable versions named by the load audit log.
-
-Plain Parquet has no row-level ``MERGE`` and a path cannot be overwritten
-while it is being read, so every load writes the complete new bronze table
-as a new version, ``<root>/bronze/run_id=<id>``, and only then appends its
-audit row. The current bronze is the version of the newest ``success`` audit
-row that has one; a failed or interrupted load therefore never changes what
-readers see. Before the first load the current bronze is an optional base
-table given at construction. The store assumes one writer at a time.
-
-A version also keeps, out of readers' sight, which of its rows a load inserted
-without a ``last_updated``: those give way to the first record that has one.
+"""Bronze in buckets of launches, named by a manifest and the load audit log.
+
+Plain Parquet has no row-level ``MERGE`` and a path cannot be overwritten while it is
+being read. So bronze is kept in buckets by a hash of the launch id, and a load writes
+the buckets that it changes anew under ``<root>/bronze/<run id>``. The manifest then
+lists, for every bucket, the load that wrote its newest files, and the audit row comes
+last. The current bronze is what the manifest of the newest ``success`` audit row lists:
+a failed or interrupted load never changes what readers see, and a load of a few launches
+costs a few buckets, however large the table is. Before the first load the current bronze
+is an optional base table given at construction; the first load that changes it puts all of it
+into buckets. The store assumes one writer at a time.
+
+Stored rows also keep, out of readers' sight, whether a load inserted them without a
+``last_updated``: those give way to the first record that has one.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchmart.operators.flatten import STAGING_COLUMNS
-from launchmart.operators.upsert import AWAITS_VERSION, INSERT, UPDATE, guarded_upsert
+from launchmart.operators.launches import dedupe_latest
+from launchmart.operators.upsert import AWAITS_VERSION, is_newer, quarantine, replace_older
+from launchmart.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +52,12 @@ AUDIT_SCHEMA = T.StructType(
 NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGING_COLUMNS])
-# Stored versions; those written before the mark existed read it as null, which awaits nothing.
-VERSION_SCHEMA = T.StructType(
-    [*BRONZE_SCHEMA.fields, T.StructField(AWAITS_VERSION, T.BooleanType()), T.StructField("run_id", T.StringType())]
-)
+STORED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(AWAITS_VERSION, T.BooleanType())])
+# One row per bucket and load: which load wrote the bucket's files, and how many buckets there are.
+MANIFEST_SCHEMA = "run_id string, bucket int, written_by string, buckets int"
+
+#: Enough for some tens of gigabytes; a larger table should have one bucket for about each gigabyte.
+BUCKETS = 32
 
 
 @dataclass
@@ -64,25 +70,33 @@ class LoadResult:
 
 
 class BronzeStore:
-    """Versioned bronze plus its append-only audit table under ``root``."""
+    """Bucketed bronze plus its append-only audit table under ``root``.
+
+    ``buckets`` counts for a new store; an existing one keeps the number it has.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.buckets = buckets
 
     @property
     def bronze_root(self) -> str:
         return f"{self.root}/bronze"
 
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
+
     @property
     def audit_path(self) -> str:
         return f"{self.root}/load_audit"
 
     def ensure_tables(self) -> None:
-        """Create the audit table if absent (an empty, typed table)."""
-        empty = self.spark.createDataFrame([], AUDIT_SCHEMA)
-        empty.write.mode("ignore").parquet(self.audit_path)
+        """Create the manifest and the audit table if absent (empty, typed tables)."""
+        for schema, path in ((MANIFEST_SCHEMA, self.manifest_path), (AUDIT_SCHEMA, self.audit_path)):
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
@@ -92,35 +106,61 @@ class BronzeStore:
             self.audit_path
         )
 
-    def _versions(self) -> DataFrame | None:
+    def manifest(self) -> dict[int, str] | None:
+        """For each bucket with rows, the load that wrote its current files; None before the first load that changed anything."""
         try:
-            return self.spark.read.parquet(self.bronze_root).select("run_id").distinct()
+            listed = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            runs = listed.groupBy("run_id").agg(F.collect_list(F.struct("bucket", "written_by")).alias("files"), F.max("buckets").alias("buckets"))
+            newest = runs.join(self.audit().where("status = 'success'"), "run_id").orderBy(F.desc("run_timestamp"), F.desc("run_id")).limit(1).collect()
         except AnalysisException as error:
             if error.getCondition() not in NO_FILES:
                 raise
             return None
-
-    def current_run_id(self) -> str | None:
-        """Run id of the newest successful load that wrote a version."""
-        versions = self._versions()
-        if versions is None:
+        if not newest:
             return None
-        ok = self.audit().where(F.col("status") == "success").join(versions, "run_id", "left_semi")
-        newest = ok.orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc()).limit(1).collect()
-        return newest[0].run_id if newest else None
+        self.buckets = newest[0].buckets
+        return {f.bucket: f.written_by for f in newest[0].files}
 
     def current(self) -> DataFrame:
         """The current bronze table (all string columns)."""
-        return self._current().select(*STAGING_COLUMNS)
+        return self._rows(self.manifest()).select(*STAGING_COLUMNS)
+
+    def _rows(self, files: dict[int, str] | None, only: set[int] | None = None) -> DataFrame:
+        """The stored rows that a manifest lists, of all buckets or ``only`` some."""
+        if files is None and self.base is not None:
+            return self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION))
+        paths = [f"{self.bronze_root}/{run}/bucket={b}" for b, run in (files or {}).items() if only is None or b in only]
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], STORED_SCHEMA)
+
+    def _bucket(self) -> Column:
+        """Rows without an id are spread by the page that they came from."""
+        return F.pmod(F.xxhash64(F.coalesce("launch_id", "source_file")), F.lit(self.buckets)).cast("int")
 
-    def _current(self) -> DataFrame:
-        """The current bronze table with the mark of rows that await a version."""
-        run_id = self.current_run_id()
-        if run_id is None:
-            if self.base is not None:
-                return self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION))
-            return self.spark.createDataFrame([], BRONZE_SCHEMA).withColumn(AWAITS_VERSION, F.lit(False))
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self.bronze_root).where(F.col("run_id") == run_id).drop("run_id")
+    def _changes(self, source: DataFrame, files: dict[int, str] | None) -> DataFrame:
+        """The source rows that bronze lacks or has older copies of, with their ``bucket`` and the number of copies they
+        replace (null for a new launch).
+
+        Only the keys and versions of the buckets that the source touches are read for it.
+        """
+        incoming = materialize(dedupe_latest(quarantine(source)[0].select(*STAGING_COLUMNS)).withColumn("bucket", self._bucket()))
+        touched = {r.bucket for r in incoming.select("bucket").distinct().collect()}
+        present = self._rows(files, touched).select("launch_id", F.col("last_updated").alias("_present"), AWAITS_VERSION, F.xxhash64("launch_id").alias("_hash"))
+        known = present.join(incoming.select("launch_id", "last_updated", F.xxhash64("launch_id").alias("_hash")), ["_hash", "launch_id"])
+        replaced = known.groupBy("launch_id").agg(F.count_if(is_newer("last_updated", "_present", AWAITS_VERSION)).alias("replaces"))
+        return materialize(incoming.join(replaced, "launch_id", "left").where("replaces is null or replaces > 0"))
+
+    def _write(self, run_id: str, changes: DataFrame, changed: set[int], files: dict[int, str] | None) -> None:
+        """Write the changed buckets anew, then the manifest that lists them beside the others."""
+        present = self._rows(files, changed).withColumn("bucket", self._bucket())
+        kept = replace_older(present, changes.where("replaces > 0")).drop("_action")
+        new = changes.where("replaces is null").withColumn(AWAITS_VERSION, F.col("last_updated").isNull()).select(*kept.columns)
+        # Spark splits a bucket that one repeated id makes large, and joins small ones.
+        dealt = kept.union(new).hint("rebalance", F.col("bucket"))
+        path = f"{self.bronze_root}/{run_id}"
+        dealt.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        written = {r.bucket: run_id for r in self.spark.read.parquet(path).select("bucket").distinct().collect()}
+        rows = [(run_id, b, run, self.buckets) for b, run in ((files or {}) | written).items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def load(self, source: DataFrame | Callable[[], DataFrame], source_name: str) -> LoadResult:
         """Upsert ``source`` into bronze and append one audit row, success or failed.
@@ -128,9 +168,8 @@ class BronzeStore:
         ``source`` may be a function that prepares the rows; its failure is
         audited like any other.
 
-        The action counts are computed first from the keys and versions only;
-        when nothing would change no new version is written. A failure is
-        audited with 0 inserted and 0 updated and then re-raised, so a caller
+        When nothing would change nothing is written but the audit row. A failure
+        is audited with 0 inserted and 0 updated and then re-raised, so a caller
         (such as a stream) never records progress past a failed load.
         """
         self.ensure_tables()
@@ -140,16 +179,13 @@ class BronzeStore:
         rows_in_source = inserted = updated = 0
         try:
             source = source() if callable(source) else source
-            target = self._current()
             rows_in_source = source.count()
-            merged = guarded_upsert(target, source)
-            counts = merged.agg(
-                F.count_if(F.col("_action") == INSERT).alias("i"),
-                F.count_if(F.col("_action") == UPDATE).alias("u"),
-            ).collect()[0]
-            inserted, updated = int(counts.i), int(counts.u)
-            if inserted or updated:
-                merged.drop("_action").write.mode("errorifexists").parquet(f"{self.bronze_root}/run_id={run_id}")
+            files = self.manifest()
+            changes = self._changes(source, files)
+            moved = changes.groupBy("bucket").agg(F.count_if(F.col("replaces").isNull()).alias("i"), F.coalesce(F.sum("replaces"), F.lit(0)).alias("u")).collect()
+            inserted, updated = sum(r.i for r in moved), sum(r.u for r in moved)
+            if moved:
+                self._write(run_id, changes, {r.bucket for r in moved}, files)
             status = "success"
         except Exception:
             self._write_audit(run_id, started, source_name, rows_in_source, 0, 0, time.monotonic() - clock, "failed")
