@@ -40,6 +40,11 @@ def reliability(scoped: DataFrame, by: str | list[str], keep_null_keys: bool = F
         .groupBy(*keys)
         .agg(*[F.count_if(F.col("outcome") == o).alias(name) for name, o in OUTCOME_COUNTS])
     )
+    return with_rates(counts, keys)
+
+
+def with_rates(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and outcome counts with the number of known outcomes, rates and Wilson bounds."""
     n = F.col("successes") + F.col("failures") + F.col("partial_failures")
     low, high = wilson_bounds("successes", "n")
     return counts.withColumn("n", n).select(

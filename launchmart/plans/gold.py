@@ -29,10 +29,9 @@ def latest_value(value: str, version: str = "last_updated", tiebreak: str = "lau
     return F.min(F.struct(rank.alias("r"), F.col(tiebreak).alias("t"), F.col(value).alias("v")))["v"]
 
 
-def gold_fct_launches(spark: SparkSession, root: str) -> DataFrame:
-    """Launch grain fact table: time and its precision, typed keys, outcome and scope."""
-    s = scoped(spark, root)
-    return s.select(
+def fact_rows(scoped_launches: DataFrame) -> DataFrame:
+    """The fact table's columns of scoped launches."""
+    return scoped_launches.select(
         "launch_id",
         "net",
         F.to_date("net").alias("net_date"),
@@ -50,6 +49,11 @@ def gold_fct_launches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_fct_launches(spark: SparkSession, root: str) -> DataFrame:
+    """Launch grain fact table: time and its precision, typed keys, outcome and scope."""
+    return fact_rows(scoped(spark, root))
+
+
 def gold_dim_vehicle(spark: SparkSession, root: str) -> DataFrame:
     """One row per flown configuration: current name, class and listed capacity."""
     s = scoped(spark, root).where(F.col("config_id").isNotNull())

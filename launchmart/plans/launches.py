@@ -138,13 +138,13 @@ def focus_vehicle_standing(spark: SparkSession, root: str, focus: str = FOCUS_CO
     )
 
 
-def _in_scope_flights(spark: SparkSession, root: str) -> DataFrame:
+def in_scope_flights(spark: SparkSession, root: str) -> DataFrame:
     return scoped(spark, root).where(F.col("in_scope") & F.col("is_outcome_known") & F.col("net").isNotNull())
 
 
 def launch_cadence_monthly(spark: SparkSession, root: str) -> DataFrame:
     """In-scope launches per calendar month, empty months as zero, month-or-finer dates only."""
-    kept = kpi.keep_precision(_in_scope_flights(spark, root), "Month", include_coarse=False)
+    kept = kpi.keep_precision(in_scope_flights(spark, root), "Month", include_coarse=False)
     counts = materialize(kept.groupBy(F.trunc("net", "month").alias("month")).agg(F.count(F.lit(1)).alias("launches")))
     span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
@@ -156,7 +156,7 @@ def launch_cadence_monthly(spark: SparkSession, root: str) -> DataFrame:
 def launch_cadence_yearly_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """In-scope launches per provider per year, empty years as zero, coarse dates kept."""
     kept = kpi.keep_precision(
-        _in_scope_flights(spark, root).where(F.col("provider_id").isNotNull()), "Year", include_coarse=True
+        in_scope_flights(spark, root).where(F.col("provider_id").isNotNull()), "Year", include_coarse=True
     )
     counts = materialize(
         kept.groupBy("provider_id", F.year("net").alias("year")).agg(F.count(F.lit(1)).alias("launches"))
@@ -171,7 +171,7 @@ def launch_cadence_yearly_by_provider(spark: SparkSession, root: str) -> DataFra
 
 def provider_market_share_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Each provider's share and dense rank of in-scope launches per year."""
-    base = _in_scope_flights(spark, root).where(F.col("provider_id").isNotNull())
+    base = in_scope_flights(spark, root).where(F.col("provider_id").isNotNull())
     share = kpi.market_share(base.withColumn("year", F.year("net")), "year", "provider_id")
     return share.select(F.col("year").cast("int"), "provider_id", "launches", "share", "rank")
 
@@ -244,7 +244,7 @@ def in_scope_orbit_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def orbit_breakdown_by_year(spark: SparkSession, root: str) -> DataFrame:
     """In-scope launches per orbit per year, with each year's orbit coverage."""
-    s = _in_scope_flights(spark, root).withColumn("year", F.year("net").cast("int"))
+    s = in_scope_flights(spark, root).withColumn("year", F.year("net").cast("int"))
     counts = s.groupBy("year", "orbit_name").agg(F.count(F.lit(1)).alias("launches"))
     w = Window.partitionBy("year")
     covered = F.when(F.col("orbit_name").isNotNull() & (F.col("orbit_name") != "Unknown"), F.col("launches")).otherwise(0)
@@ -316,7 +316,7 @@ def provider_entry_cohorts(spark: SparkSession, root: str) -> DataFrame:
     window that finds the entry decade holds at most one row per decade.
     """
     per = (
-        _in_scope_flights(spark, root)
+        in_scope_flights(spark, root)
         .where(F.col("provider_id").isNotNull())
         .groupBy("provider_id", decade_of("net").alias("decade"))
         .agg(*[F.count_if(F.col("outcome") == o).alias(name) for name, o in kpi.OUTCOME_COUNTS[:3]])
@@ -353,7 +353,7 @@ def pad_turnaround(spark: SparkSession, root: str) -> DataFrame:
     hold all of its gaps in one task.
     """
     fl = materialize(
-        _in_scope_flights(spark, root)
+        in_scope_flights(spark, root)
         .where(F.col("pad_id").isNotNull())
         .select("launch_id", "pad_id", "pad_name", "net", "last_updated")
     )

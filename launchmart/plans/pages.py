@@ -48,9 +48,9 @@ def staging_rows(spark: SparkSession, root: str) -> DataFrame:
     return flatten_records(latest_records(spark, root))
 
 
-def invalid_pages(spark: SparkSession, root: str) -> DataFrame:
+def invalid_pages(pages: DataFrame) -> DataFrame:
     """Latest landings whose body does not parse as a page object."""
-    parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
+    parsed = P.parse_pages(P.latest_landings(pages), RECORD_COUNT_SCHEMA)
     return parsed.where(~F.col("is_valid")).select("source_file", "landed_at", "ingest_date", "page_number")
 
 
@@ -59,21 +59,34 @@ def write_staging(staging: DataFrame, path: str) -> None:
     staging.write.mode("overwrite").parquet(path)
 
 
+def stage_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Flatten ``pages`` (source_file, landed_at, body) into the staging table at ``path`` and read it back.
+
+    Unparsable pages are written beside it as ``<path>_rejected`` and logged.
+    """
+    spark = pages.sparkSession
+    write_staging(flatten_records(P.records_of_latest(pages)), path)
+    invalid_pages(pages).write.mode("overwrite").parquet(f"{path}_rejected")
+    log_rejected(spark.read.parquet(f"{path}_rejected"))
+    return spark.read.parquet(path).select(*STAGING_COLUMNS)
+
+
+def log_rejected(rejected: DataFrame, most: int = 20) -> None:
+    """Say how many pages don't parse, and name the first of them."""
+    total = rejected.count()
+    for row in rejected.orderBy("source_file").limit(most).collect() if total else []:
+        log.warning("page %s (landed %s) does not parse and gave no rows", row.source_file, row.landed_at)
+    if total > most:
+        log.warning("%d pages do not parse in all", total)
+
+
 def flatten_pages(spark: SparkSession, root: str, staging_path: str | None = None) -> DataFrame:
     """Flatten every landed page into the 20-column staging table and report bad pages.
 
     The staging table is replaced at ``staging_path`` (a fresh folder under the
-    checkpoint root by default), unparsable pages are written beside it as
-    ``<staging_path>_rejected`` and logged, and the staging table is read back.
+    checkpoint root by default) and read back.
     """
-    path = staging_path or f"{fresh_dir(spark, 'staging')}/launches.parquet"
-    write_staging(staging_rows(spark, root), path)
-    rejected = invalid_pages(spark, root)
-    rejected.write.mode("overwrite").parquet(f"{path}_rejected")
-    bad = spark.read.parquet(f"{path}_rejected")
-    for row in bad.orderBy("source_file").limit(20).collect():
-        log.warning("page %s (landed %s) does not parse and gave no rows", row.source_file, row.landed_at)
-    return spark.read.parquet(path).select(*STAGING_COLUMNS)
+    return stage_pages(launch_pages(spark, root), staging_path or f"{fresh_dir(spark, 'staging')}/launches.parquet")
 
 
 def page_parse_report(spark: SparkSession, root: str) -> DataFrame:

@@ -67,6 +67,8 @@ class LoadResult:
     rows_inserted: int
     rows_updated: int
     status: str
+    #: ``launch_id`` of every launch that the load inserted or replaced.
+    changed: DataFrame
 
 
 class BronzeStore:
@@ -194,7 +196,7 @@ class BronzeStore:
             run_id, started, source_name, rows_in_source, inserted, updated, time.monotonic() - clock, status
         )
         log.info("load %s: %d source rows, %d inserted, %d updated", run_id, rows_in_source, inserted, updated)
-        return LoadResult(run_id, rows_in_source, inserted, updated, status)
+        return LoadResult(run_id, rows_in_source, inserted, updated, status, changes.select("launch_id"))
 
     def _write_audit(self, run_id, started, source_name, rows, inserted, updated, seconds, status) -> None:
         row = [(run_id, started, source_name, int(rows), int(inserted), int(updated), round(float(seconds), 2), status)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchmart.sources.pages import PAGES_TABLE_SCHEMA
+from launchmart.sources.pages import PAGES_TABLE_SCHEMA, page_records, parse_pages
 
 PAGE_GLOB = "*.json"
 
@@ -95,22 +95,18 @@ def read_landed_json(
 
 
 def _records(spark: SparkSession, root: str, record: T.StructType, glob: str) -> DataFrame:
-    schema = T.StructType([T.StructField("results", T.ArrayType(record))])
-    pages = spark.read.schema(schema).option("multiLine", "true").option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", "true"
-    ).json(root)
-    return pages.select(F.col("_metadata.file_name").alias("source_file"), F.explode("results").alias("r"))
+    """The records of all pages; a page that doesn't parse gives none, and ``plans.pages.invalid_pages`` names it."""
+    return page_records(parse_pages(scan_raw_pages(spark, root, glob), record))
 
 
 def scan_config_pages(spark: SparkSession, root: str, glob: str = PAGE_GLOB) -> DataFrame:
     """Detailed configuration pages to one row per listed configuration."""
-    recs = _records(spark, root, CONFIG_RECORD, glob)
-    return recs.select("r.*", "source_file")
+    return _records(spark, root, CONFIG_RECORD, glob).select("rec.*", "source_file")
 
 
 def scan_lookup_pages(spark: SparkSession, root: str, glob: str = PAGE_GLOB) -> DataFrame:
     """Status or orbit code pages to ``id, name, abbrev, description`` rows."""
-    return _records(spark, root, LOOKUP_RECORD, glob).select("r.*")
+    return _records(spark, root, LOOKUP_RECORD, glob).select("rec.*")
 
 
 def union_pages(*frames: DataFrame) -> DataFrame:
