@@ -152,8 +152,9 @@ def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 def sharing_rare_runs(full: DataFrame, left: DataFrame, percent: int) -> DataFrame:
     """All pairs of ``left`` in different components that may reach the similarity, by their rarest runs of words.
 
-    Sets of n runs that reach it share one of their first ``n - percent / 100 * n + 1``
-    in any common order. Rare runs come first, by counts that several runs may share:
+    Sets of n runs that reach the similarity p share one of their first ``n - p * n + 1``
+    in any common order, and of the smaller set the first ``n - 2 * p / (1 + p) * n + 1``
+    are enough. Rare runs come first, by counts that several runs may share:
     that makes the order less sharp, and the result no smaller.
     """
 
@@ -166,9 +167,9 @@ def sharing_rare_runs(full: DataFrame, left: DataFrame, percent: int) -> DataFra
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
 
     sets = stored(full.withColumnRenamed("set_key", "node").join(left, "node").select("node", "root", "hashes"), "unsettled-sets")
-    counts = sets.select("hashes").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = sets.select("hashes").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(SLOTS, dtype=np.int64)
-    common[counts["slot"].to_numpy(dtype=np.int64)] = counts["n"]
+    common[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     common = full.sparkSession.sparkContext.broadcast(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +192,11 @@ def sharing_rare_runs(full: DataFrame, left: DataFrame, percent: int) -> DataFra
     # What two sets share is at most what follows the first run they have in common.
     most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     reach = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
-    one, two = side("a"), side("b")
-    return one.join(two, (one["run"] == two["run"]) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & reach).select("a", "b").distinct()
+    enough = F.floor(F.col("size_a") * (100 - percent) / (100 + percent)) + 1
+    one, two = side("a").where(F.col("at_a") < enough), side("b")
+    smaller = F.struct("size_a", "a") < F.struct("size_b", "b")
+    pairs = one.join(two, (one["run"] == two["run"]) & smaller & (F.col("root_a") != F.col("root_b")) & reach)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def linked_components(docs: DataFrame, classes: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:

@@ -126,3 +126,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (find_copies(empty), drop_copies(empty), find_near_copies(empty), find_repeats(empty)):
         assert result.count() == 0
+
+
+def test_many_forms_of_one_template(spark):
+    """Made-up forms that share a long template and differ in what is filled in; a few are near copies of one another."""
+    rng = random.Random(6)
+    word = lambda: f"w{rng.randrange(10**7)}"
+    template = [word() for _ in range(140)]
+    forms = [" ".join([*template[:70], *[word() for _ in range(40)], *template[70:]]) for _ in range(3000)]
+    forms += [forms[i] + f" {word()} {word()}" for i in range(0, 3000, 100)]
+    found = find_near_copies(spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 3000 else (i - 3000) * 100 for i in range(len(forms))}
