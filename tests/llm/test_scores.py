@@ -88,3 +88,22 @@ def test_tool_calls(spark):
     assert [status[k][0] for k in ((1, 2), (1, 3), (5, 0), (5, 1), (5, 2), (5, 3), (5, 4))] == ["invalid arguments", "unknown tool", "repeated id", "no result", "unordered", "unordered", "invalid arguments"]
     assert found[1, 0].record == '{"arguments":{"a":1,"b":2.5},"id":"x","name":"add","result":"3.5"}'
     assert json.loads(found[1, 1].record)["result"] == "7"
+
+
+def test_order_of_tool_calls(spark):
+    """Made-up calls that refer to earlier, later and neighbouring ones, or only look as if they did."""
+    schemas = {"say": {"properties": {"text": "string", "n": "integer"}, "required": []}}
+    ask = lambda **calls: json.dumps({"tool_calls": [{"id": i, "name": "say", "arguments": a} for i, a in calls.items()]})
+    long = "$" + "word " * 50_000
+    calls = {
+        0: {"a": {"text": "$5 million"}, "b": {"text": "$c"}, "c": {"text": "$a", "n": "$d"}, "d": {"n": "$nobody"}, "e": {"text": long}},
+        2: {"f": {"text": "$a", "n": "$b"}, "g": {"text": "$f"}, "h": {"text": "$i"}, "i": {"text": "$h"}, "j": {"text": "$h"}, "k": {"text": "$l"}},
+        4: {"l": {"text": "$g"}},
+    }
+    rows = [(1, t, "assistant", ask(**of), "clash", "clash", "clash") for t, of in calls.items()] + [(1, t + 1, "tool", json.dumps({"tool_call_id": i, "content": "done"}), None, None, None) for t, of in calls.items() for i in of]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, level string, place string, needs string")
+    found = {r.call_id: r for r in link_calls(messages.union(messages.where("role = 'tool'")), schemas).collect()}
+    assert {i: r.level for i, r in found.items()} == {"a": 0, "b": 2, "c": 1, "d": 0, "e": 0, "f": 0, "g": 1, "h": None, "i": None, "j": None, "k": None, "l": 0}
+    assert {i for i, r in found.items() if r.status == "linked"} == set("abcefgl") and found["d"].faults == ["n is not of type integer"]
+    assert json.loads(found["e"].record)["arguments"]["text"] == long
+    assert link_calls(messages.limit(0), schemas).count() == 0
