@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchmart.sources.pages import split_pages
+
 
 def _json_type(schema_text: F.Column) -> F.Column:
     """JSON type name from a variant schema string such as ``BIGINT`` or ``OBJECT<...>``."""
@@ -25,17 +27,20 @@ def _json_type(schema_text: F.Column) -> F.Column:
     )
 
 
-def page_record_variants(df: DataFrame, body: str) -> DataFrame:
-    """Explode a page body's ``results`` into one variant per record, with its position."""
-    v = F.try_parse_json(F.col(body))
-    recs = F.try_variant_get(v, "$.results", "array<variant>")
-    return df.select("*", F.posexplode(recs).alias("pos", "rec"))
+def record_variants(pages: DataFrame) -> DataFrame:
+    """One variant ``rec`` per record of split ``pages``, with its position; invalid pages have none.
+
+    A key that a record repeats counts once, with its last value.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = F.posexplode(F.when(F.col("is_valid"), F.col("texts"))).alias("pos", "text")
+    rest = [c for c in pages.columns if c not in ("body", "texts")]
+    return pages.select(*rest, texts).select(*rest, "pos", F.try_parse_json("text").alias("rec"))
 
 
-def field_types(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Every top-level record key with each JSON type it takes, and how many records."""
-    recs = page_record_variants(pages.select(body), body)
-    fields = recs.select(F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "value"))
+def field_types(pages: DataFrame) -> DataFrame:
+    """Every top-level record key of split ``pages`` with each JSON type it takes, and how many records."""
+    fields = record_variants(pages).select(F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "value"))
     typed = fields.select("field", _json_type(F.schema_of_variant("value")).alias("json_type"))
     return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("records"))
 
@@ -62,20 +67,14 @@ def key_counts(df: DataFrame, table_name: str, key: str = "launch_id") -> DataFr
 def changed_record_ids(ends: DataFrame) -> DataFrame:
     """Per file, distinct record ids that differ between its first and last landing.
 
-    ``ends`` holds ``source_file``, ``body`` and ``_side`` ('first' or
+    ``ends`` holds ``source_file``, ``landed_at``, ``body`` and ``_side`` ('first' or
     'last'). Records are compared as parsed JSON values (the first
     occurrence of an id in a body); an id present on one side only counts.
     The count is null when either body does not parse.
     """
-    sides = ends.select("source_file", "_side", "body").dropDuplicates(["source_file", "_side"])
-    parsed = sides.select(
-        "source_file",
-        "_side",
-        "body",
-        F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>").isNotNull().alias("_ok"),
-    )
-    ok = parsed.groupBy("source_file").agg(F.count_if(~F.col("_ok")).alias("_bad"))
-    recs = page_record_variants(parsed.where("_ok").select("source_file", "_side", "body"), "body").select(
+    sides = split_pages(ends.dropDuplicates(["source_file", "_side"]), "_side")
+    ok = sides.groupBy("source_file").agg(F.count_if(~F.col("is_valid")).alias("_bad"))
+    recs = record_variants(sides).select(
         "source_file",
         "_side",
         "pos",

@@ -51,7 +51,7 @@ def skipped_launches(pages: DataFrame) -> DataFrame:
     the next one that has it, so only the gaps are expanded, never every launch
     times every run. ``page_lost`` tells that the run lacks a page which may have held it.
     """
-    parsed = P.parse_pages(P.latest_landings(pages), P.RECORD_COUNT_SCHEMA)
+    parsed = P.latest_parsed(P.parse_pages(pages, P.RECORD_COUNT_SCHEMA))
     held = F.when(F.col("is_valid"), F.array_distinct("results.id"))
     files = materialize(parsed.select("ingest_date", "page_number", "is_valid", held.alias("ids")).where("ingest_date is not null"))
     span = F.max("page_number") - F.min("page_number") + 1

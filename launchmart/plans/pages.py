@@ -50,7 +50,7 @@ def staging_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_pages(pages: DataFrame) -> DataFrame:
     """Latest landings whose body does not parse as a page object."""
-    parsed = P.parse_pages(P.latest_landings(pages), RECORD_COUNT_SCHEMA)
+    parsed = P.latest_parsed(P.parse_pages(pages, RECORD_COUNT_SCHEMA))
     return parsed.where(~F.col("is_valid")).select("source_file", "landed_at", "ingest_date", "page_number")
 
 
@@ -115,7 +115,7 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
     Bodies are parsed once into a narrow per-page table (counts and record
     ids), which the three summaries then read.
     """
-    parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
+    parsed = P.latest_parsed(P.parse_pages(launch_pages(spark, root), RECORD_COUNT_SCHEMA))
     pages = materialize(
         parsed.select(
             "ingest_date",
@@ -166,7 +166,7 @@ def run_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_ids_by_run(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct launch ids received per fetch run."""
-    parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
+    parsed = P.latest_parsed(P.parse_pages(launch_pages(spark, root), RECORD_COUNT_SCHEMA))
     ids = parsed.where("is_valid").select("ingest_date", F.explode_outer("results.id").alias("id"))
     return ids.groupBy("ingest_date").agg(
         F.approx_count_distinct("id", 0.01).cast("double").alias("approx_distinct_ids")
@@ -201,7 +201,7 @@ def overwritten_pages(spark: SparkSession, root: str) -> DataFrame:
             F.when(F.col("landed_at") == F.col("last_landed_at"), F.lit("last")),
         )
     )
-    ends = ends.select("source_file", "body", F.explode(sides).alias("_side"))
+    ends = ends.select("source_file", "landed_at", "body", F.explode(sides).alias("_side"))
     changed = profile.changed_record_ids(ends)
     return per_file.join(changed, "source_file", "left").select(
         "source_file",
@@ -216,8 +216,7 @@ def overwritten_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def record_field_types(spark: SparkSession, root: str) -> DataFrame:
     """Every top-level record field with each JSON type it takes, over all records."""
-    parsed = P.parse_pages(P.latest_landings(launch_pages(spark, root)), RECORD_COUNT_SCHEMA)
-    return profile.field_types(parsed.where("is_valid").select("body"), "body")
+    return profile.field_types(P.latest_parsed(P.split_pages(launch_pages(spark, root))))
 
 
 def staging_null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -119,21 +119,18 @@ PAGE_SCHEMA = T.ArrayType(_struct(("count", S), ("next", S), ("results", T.Array
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """Parse each body and add lineage and validity.
+def split_pages(pages: DataFrame, *keep: str) -> DataFrame:
+    """Parse each body down to its records' own ``texts``, and add lineage and validity; ``keep`` names further columns to keep.
 
     Adds ``ingest_date`` and ``page_number`` from the file name, the page's
     fields and ``is_valid``: the whole body is one JSON object with a
-    ``results`` array. Each record is parsed from its own text, so odd
-    contents or an element that is no object leave the page valid and read as
-    null. ``record_schema`` names the record fields to extract; a narrower one
-    parses faster.
+    ``results`` array. The texts of an invalid page mean nothing.
     """
     page = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), PAGE_SCHEMA, STRICT_JSON)
     parsed = pages.withColumn("pages", page).withColumn("page", F.get("pages", F.lit(0)))
     valid = (F.size("pages") == 1) & F.col("page.results").isNotNull()
-    records = F.transform("page.results", lambda r: F.from_json(r, record_schema))
     return parsed.select(
+        *keep,
         "source_file",
         "landed_at",
         "body",
@@ -141,11 +138,34 @@ def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -
         page_number_of("source_file").alias("page_number"),
         F.col("page.count").alias("count_text"),
         F.col("page.next").alias("next"),
-        records.alias("results"),
+        F.col("page.results").alias("texts"),
         F.coalesce(valid, F.lit(False)).alias("is_valid"),
     )
 
 
+def parse_pages(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """``split_pages`` with the records parsed into ``results``.
+
+    Each record is parsed from its own text, so odd contents or an element that
+    is no object leave the page valid and read as null. ``record_schema`` names
+    the record fields to extract; a narrower one parses faster.
+    """
+    records = F.transform("texts", lambda r: F.from_json(r, record_schema)).alias("results")
+    found = split_pages(pages)
+    return found.select(*[records if c == "texts" else F.col(c) for c in found.columns])
+
+
+def latest_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per ``source_file`` of parsed pages: its latest landing, without the body.
+
+    Choosing after parsing moves the fields that are read instead of whole bodies.
+    Landings of the same moment are copies; a hash of the body keeps the choice fixed.
+    """
+    rest = F.struct(*[c for c in parsed.columns if c not in ("source_file", "body")])
+    newest = F.max_by(rest, F.struct("landed_at", F.xxhash64("body")))
+    return parsed.groupBy("source_file").agg(newest.alias("_latest")).select("source_file", "_latest.*")
+
+
 def page_records(parsed: DataFrame) -> DataFrame:
     """One row per element of ``results`` of the valid pages, with its position.
 
@@ -164,7 +184,7 @@ def page_records(parsed: DataFrame) -> DataFrame:
 
 def records_of_latest(pages: DataFrame, record_schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Records of every file's latest landing, unparsable bodies skipped."""
-    return page_records(parse_pages(latest_landings(pages), record_schema))
+    return page_records(latest_parsed(parse_pages(pages, record_schema)))
 
 
 def newest_record_per_id(records: DataFrame) -> DataFrame:

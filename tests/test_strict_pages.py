@@ -8,6 +8,7 @@ import pytest
 
 from launchmart.functions.columns import integer_from_text, parse_utc_timestamp
 from launchmart.plans.load import run_load
+from launchmart.plans.pages import overwritten_pages, record_field_types
 from launchmart.sources.pages import PAGES_TABLE_SCHEMA, page_records, parse_pages
 from launchmart.sources.seed import SEED_SCHEMA, export_worksheet, read_worksheet
 from launchmart.streaming.ingest import flatten_batch
@@ -68,3 +69,16 @@ def test_white_space_is_kept_in_names_and_not_in_numbers(spark, tmp_dir):
     assert sorted(map(str, read_worksheet(spark, f"{tmp_dir}/sheet", SEED_SCHEMA).collect())) == sorted(map(str, table.collect()))
     texts = spark.createDataFrame([("7\n", "2026-01-01T00:00:00Z\n"), ("7", "2026-01-01T00:00:00Z")], "n string, t string")
     assert [(r.n, r.t is None) for r in texts.select(integer_from_text("n").alias("n"), parse_utc_timestamp("t").alias("t")).collect()] == [(None, True), (7, False)]
+
+
+def test_page_reports_agree_on_trailing_text_and_repeated_keys(spark, tmp_dir):
+    """The bodies are made up: one has text after its object, one a record that repeats a key."""
+    body = '{"results": [%s, {"id": "b", "n": 1, "n": "x"}]}' % RECORD
+    other = '{"results": [%s, {"id": "b", "n": "x"}, {"id": "c"}]}' % RECORD
+    later = NOW + dt.timedelta(days=1)
+    names = [f"launches_20260101_page00{i}.json" for i in (1, 2)]
+    rows = [(names[0], NOW, body), (names[0], later, other), (names[1], NOW, body), (names[1], later, body + " and more")]
+    spark.createDataFrame(rows, PAGES_TABLE_SCHEMA).write.parquet(f"{tmp_dir}/launch_pages.parquet")
+    assert {r.source_file: r.changed_ids for r in overwritten_pages(spark, tmp_dir).collect()} == {names[0]: 1, names[1]: None}
+    types = {(r.field, r.json_type, r.records) for r in record_field_types(spark, tmp_dir).collect()}
+    assert types == {("id", "string", 3), ("last_updated", "string", 1), ("n", "string", 1)}
