@@ -34,6 +34,8 @@ MOST_LABELLED = 20_000
 CHI_SQUARED = (10.8, 20.0, 40.0)
 NEIGHBOURS = 15
 BLOCK = 64
+#: Blocks that are scored before the others are ruled out.
+FIRST_BLOCKS = 4
 
 
 def terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,25 +75,40 @@ class Examples:
         self.edges = np.searchsorted(place[row][order], np.arange(len(kept) + 1))
         self.ids, self.labels = np.array(ids, dtype=object)[kept], labels[kept]
         self.most = np.zeros((-(-len(kept) // BLOCK), len(idf)))
-        np.maximum.at(self.most, (place[row][order] // BLOCK, self.term), self.weight)
+        self.place = place[row][order]
+        np.maximum.at(self.most, (self.place // BLOCK, self.term), self.weight)
+        # The same entries by term: each term's list of examples.
+        order = np.argsort(self.term, kind="stable")
+        self.listed, self.listed_weight = self.place[order], self.weight[order]
+        self.lists = np.searchsorted(self.term[order], np.arange(len(idf) + 1))
 
     def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples that share a term, nearest first, ties by place."""
+        """Places and cosines of the ``k`` nearest examples that share a term, nearest first, ties by place.
+
+        The blocks with the highest bounds are scored first. Their ``k``-th best cosine
+        rules out most others, and what is left is scored at once from the terms' lists.
+        """
         query = np.zeros(len(self.idf))
         query[term] = (1 + np.log(count)) * self.idf[term]
         query /= np.linalg.norm(query)
         bound = self.most[:, term] @ query[term]
-        found, cosine = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == k and bound[block] < cosine[-1] - 1e-12:
-                break
+        first = np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]
+        cosine = np.zeros(len(self.labels))
+        for block in first[bound[first] > 0]:
             rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.labels)))
             part = slice(self.edges[rows[0]], self.edges[rows[-1] + 1])
-            scores = np.add.reduceat(self.weight[part] * query[self.term[part]], self.edges[rows] - self.edges[rows[0]])
-            found, cosine = np.r_[found, rows[scores > 0]], np.r_[cosine, scores[scores > 0]]
-            best = np.lexsort((found, -cosine.round(12)))[:k]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
+            cosine[rows] = np.add.reduceat(self.weight[part] * query[self.term[part]], self.edges[rows] - self.edges[rows[0]])
+        found = np.flatnonzero(cosine)
+        least = np.partition(cosine[found], -k)[-k] - 1e-12 if len(found) >= k else 0.0
+        rest = (bound > 0) & (bound >= least)
+        rest[first] = False
+        if rest.any():
+            size = self.lists[term + 1] - self.lists[term]
+            at = np.arange(size.sum()) + np.repeat(self.lists[term] - np.cumsum(size) + size, size)
+            cosine = np.bincount(self.listed[at], self.listed_weight[at] * np.repeat(query[term], size), len(self.labels))
+            found = np.flatnonzero(cosine >= least) if least > 0 else np.flatnonzero(cosine)
+        best = found[np.lexsort((found, -cosine[found].round(12)))[:k]]
+        return best, cosine[best]
 
     def vote(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[float, list]:
         if not len(term) or not len(self.labels):

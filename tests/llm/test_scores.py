@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 
 from launchmart.llm.labels import fold
 from launchmart.llm.license_scan import scan_notices
 from launchmart.llm.quality import quality_scores, score_quality
 from launchmart.llm.tool_calls import link_calls
-from launchmart.llm.toxicity import score_toxicity, toxicity_scores
+from launchmart.llm.toxicity import Examples, score_toxicity, toxicity_scores
 
 ODD = [(1, None), (2, ""), (3, " \n"), (4, "x" * 200_000), (None, "no id"), (1, None)]
 
@@ -107,3 +108,22 @@ def test_order_of_tool_calls(spark):
     assert {i for i, r in found.items() if r.status == "linked"} == set("abcefgl") and found["d"].faults == ["n is not of type integer"]
     assert json.loads(found["e"].record)["arguments"]["text"] == long
     assert link_calls(messages.limit(0), schemas).count() == 0
+
+
+def test_nearest_examples_equal_brute_force():
+    """Random sparse vectors in many blocks, with repeated ones for ties."""
+    rng = np.random.default_rng(5)
+    n, terms, k = 900, 80, 7
+    counts = (rng.random((n, terms)) < 0.08) * rng.integers(1, 4, (n, terms))
+    counts[300:340] = counts[0]
+    row, term = np.nonzero(counts)
+    idf = rng.random(terms) + 0.5
+    examples = Examples(list(range(n)), np.zeros(n), row, term, counts[row, term], idf)
+    unit = lambda c: (w := np.where(c > 0, 1 + np.log(np.maximum(c, 1)), 0) * idf) / np.maximum(np.linalg.norm(w, axis=-1, keepdims=True), 1e-300)
+    for query in [counts[0], counts[5], *(rng.random((60, terms)) < rng.choice([0.02, 0.1, 0.9], (60, 1))).astype(int)]:
+        if query.any():
+            asked = np.flatnonzero(query)
+            found, cosine = examples.nearest(asked, query[asked], k)
+            every = unit(counts) @ unit(query)
+            best = np.sort(every[every > 0])[::-1][:k]
+            assert np.allclose(cosine, best) and np.allclose(every[examples.ids[found].astype(int)], cosine)
