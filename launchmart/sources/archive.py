@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchmart.functions.columns import ingest_date_of, page_number_of
+from launchmart.sources.bronze_store import NO_FILES
 
 ARCHIVE_SCHEMA = T.StructType(
     [
@@ -33,7 +34,9 @@ def archived_dates(spark: SparkSession, root: str) -> DataFrame:
     """Ingest dates present in the archive (reads only partition values)."""
     try:
         return read_archive(spark, root).select("ingest_date").distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_FILES:
+            raise
         return spark.createDataFrame([], "ingest_date string")
 
 
