@@ -4,14 +4,18 @@ Equal vectors are one node; only the few smallest ids of a node can be among the
 nearest, so a vector that many rows repeat costs as much as any other.
 
 Build: random projection trees, whose cuts are fitted on at most SAMPLE vectors,
-put nodes into small leaves, and each leaf links its nodes to their nearest. Then,
-round by round, every node introduces its neighbours and reverse neighbours to one
-another through Spark joins, and each keeps the DEGREE nearest that it has met.
+put nodes into leaves. Leaves that still hold more than LEAF nodes, as those of very
+many close vectors do, are halved along further directions until none is left. Each
+leaf links its nodes to their nearest. Then, round by round, every node introduces
+its neighbours and reverse neighbours to one another through Spark joins, and each
+keeps the DEGREE nearest that it has met, until a round changes few links.
 
 Search: a query starts from the nearest of at most PIVOTS sampled nodes and
 repeatedly looks at the neighbours of its nearest nodes not looked at yet, until its
-WIDTH nearest have all been expanded or ROUNDS have passed. Distances between the
-original vectors, in double precision, rank what was found.
+WIDTH nearest have all been expanded. Distances between the original vectors, in
+double precision, rank what was found.
+
+Vectors keep the precision of their column throughout, so that close ones stay apart.
 
 Vectors that are null, zero, or hold null or non-finite components take no part, nor
 do those of another length than most and rows without an id. An empty table gives an
@@ -21,12 +25,14 @@ empty result. Of rows that repeat an id and a vector one counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from launchmart.llm.tables import read, stored
 
@@ -37,24 +43,28 @@ LEAF = 3000
 DEGREE = 32
 REVERSE = 16
 MET = 6
-DESCENTS = 2
+SETTLED = 0.02
 WIDTH = 256
 EXPAND = 40
-ROUNDS = 12
 
 
-def matrix(column: pa.Array | pd.Series, kind: str = "<f8") -> np.ndarray:
-    """Vectors held as bytes, as rows."""
+def matrix(column: pa.Array | pd.Series, kind: str) -> np.ndarray:
+    """Vectors held as bytes of ``kind``, as rows of doubles."""
     rows = column.to_pylist() if isinstance(column, pa.Array) else list(column)
-    return np.frombuffer(b"".join(rows), dtype=kind).reshape(len(rows), -1) if rows else np.zeros((0, 1))
+    return np.frombuffer(b"".join(rows), dtype=kind).reshape(len(rows), -1).astype(np.float64) if rows else np.zeros((0, 1))
+
+
+def kind_of(vectors: DataFrame, vector_col: str) -> str:
+    """The numpy type that holds the column's components without loss."""
+    return "<f4" if vectors.select(vector_col).schema[0].dataType == ArrayType(FloatType()) else "<f8"
 
 
-def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id`` and the vector's bytes as doubles, of the rows that take part."""
+def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
+    """``vec_id`` and the vector's bytes, of the rows that take part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [np.array([np.nan if x is None else x for x in v], dtype="<f8") if v else None for v in batch.column(1).to_pylist()]
+            values = [np.array([np.nan if x is None else x for x in v], dtype=kind) if v else None for v in batch.column(1).to_pylist()]
             good = [v is not None and np.isfinite(v).all() and v.any() for v in values]
             kept = pa.array(good, pa.bool_())
             packed = pa.array([(v + 0.0).tobytes() if g else None for v, g in zip(values, good)], pa.binary())
@@ -67,9 +77,10 @@ def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame
 
 
 def nearest_of(points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and squared distances of each point's ``k`` nearest others."""
+    """Ids and distances of each point's ``k`` nearest others."""
+    points = points - points.mean(axis=0) if len(points) else points
     square = (points**2).sum(axis=1)
-    apart = np.maximum(square[:, None] + square - 2 * points @ points.T, 0)
+    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * points @ points.T, 0))
     np.fill_diagonal(apart, np.inf)
     k = min(k, len(points) - 1)
     near = np.argpartition(apart, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(points), 0), dtype=np.int64)
@@ -82,12 +93,9 @@ def keep_nearest(edges: DataFrame, k: int) -> DataFrame:
     return edges.repartition("node").groupBy("node", "other").agg(F.min("far").alias("far")).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, seed: int) -> DataFrame:
-    """Links inside the leaves of random projection trees."""
-    rng = np.random.default_rng(seed)
-    depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
-    depth = min(depth, int(np.log2(max(len(sample), 1) / 8)) if len(sample) > 8 else 0)
-    trees = []
+def fit_trees(sample: np.ndarray, depth: int, seed: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Random projection trees that halve the sample ``depth`` times: a direction per level and the middle of each part."""
+    rng, trees = np.random.default_rng(seed), []
     for _ in range(TREES if depth else 1):
         side, cuts = np.zeros(len(sample), dtype=np.int64), []
         for _ in range(depth):
@@ -97,11 +105,44 @@ def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, seed: int) -> D
             cuts.append((direction, middle))
             side = side * 2 + (along > middle[side])
         trees.append(cuts)
-    parts = -(-total // (LEAF << depth))
+    return trees
+
+
+def halve(rows: DataFrame, kind: str, seed: int) -> DataFrame:
+    """Cut each leaf of ``rows`` (node, point, leaf) in two, at its middle along a random direction."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = matrix(batch.column(1), kind)
+            direction = np.random.default_rng(seed).normal(size=points.shape[1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(points @ direction)], ["node", "point", "leaf", "along"])
+
+    laid = stored(rows.select("node", "point", "leaf").mapInArrow(project, "node long, point binary, leaf long, along double"), "crowded-leaves")
+    middles = laid.groupBy("leaf").agg(F.percentile_approx("along", 0.5).alias("middle"))
+    level = (F.col("along") == F.col("middle")) & (F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(2)) == 1)
+    return laid.join(middles, "leaf").select("node", "point", F.xxhash64("leaf", F.lit(seed), (F.col("along") > F.col("middle")) | level).alias("leaf"))
+
+
+def small_leaves(dealt: DataFrame, kind: str, seed: int) -> DataFrame:
+    """Rows (node, point, leaf) with every leaf of more than LEAF nodes halved until none is left."""
+    done = []
+    while True:
+        crowded = dealt.groupBy("leaf").count().where(F.col("count") > LEAF).select("leaf")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, done, dealt)
+        done.append(dealt.join(crowded, "leaf", "left_anti").select("node", "point", "leaf"))
+        seed += 1
+        dealt = stored(halve(dealt.join(crowded, "leaf"), kind, seed), "leaves")
+
+
+def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, kind: str, seed: int) -> DataFrame:
+    """Links inside the leaves of random projection trees."""
+    depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
+    trees = fit_trees(sample, min(depth, int(np.log2(len(sample) / 8)) if len(sample) > 8 else 0), seed)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, found = matrix(batch.column(1), "<f2").astype(np.float32), []
+            points, found = matrix(batch.column(1), kind), []
             for t, cuts in enumerate(trees):
                 side = np.zeros(len(points), dtype=np.int64)
                 for direction, middle in cuts:
@@ -111,59 +152,63 @@ def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, seed: int) -> D
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
-        other, far = nearest_of(matrix(rows["point"], "<f2").astype(np.float32), ids, DEGREE)
+        other, far = nearest_of(matrix(rows["point"], kind), ids, DEGREE)
         return pd.DataFrame({"node": np.repeat(ids, other.shape[1]), "other": other.ravel(), "far": far.ravel()})
 
-    dealt = nodes.mapInArrow(leaves, "node long, point binary, leaves array<long>").select("node", "point", F.explode("leaves").alias("leaf"))
-    return dealt.groupBy("leaf", F.pmod(F.xxhash64("node", "leaf"), F.lit(max(parts, 1))).alias("part")).applyInPandas(link, "node long, other long, far float")
+    dealt = stored(nodes.mapInArrow(leaves, "node long, point binary, leaves array<long>"), "leaves").select("node", "point", F.explode("leaves").alias("leaf"))
+    return small_leaves(dealt, kind, seed).groupBy("leaf").applyInPandas(link, "node long, other long, far float")
 
 
-def build_graph(nodes: DataFrame, seed: int = 5) -> DataFrame:
-    """Each node's neighbours as ``node`` and ``others``, from nodes (node, point as half-precision bytes)."""
+def build_graph(nodes: DataFrame, kind: str, seed: int = 5) -> DataFrame:
+    """Each node's neighbours as ``node`` and ``others``, from nodes (node, point as bytes of ``kind``)."""
     total = nodes.count()
-    sample = matrix(pd.Series([r["point"] for r in nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("point").collect()], dtype=object), "<f2").astype(np.float32)
-    graph = stored(keep_nearest(leaf_edges(nodes, sample, total, seed), DEGREE), "graph")
+    sample = matrix(pd.Series([r["point"] for r in nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("point").collect()], dtype=object), kind)
+    graph = stored(keep_nearest(leaf_edges(nodes, sample, total, kind, seed), DEGREE), "graph")
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for group in batch.column(0).to_pylist():
                 ids = np.array([g["other"] for g in group], dtype=np.int64)
-                other, far = nearest_of(matrix(pd.Series([g["point"] for g in group], dtype=object), "<f2").astype(np.float32), ids, MET)
+                other, far = nearest_of(matrix(pd.Series([g["point"] for g in group], dtype=object), kind), ids, MET)
                 out.append((np.repeat(ids, other.shape[1]), other.ravel(), far.ravel()))
             columns = [np.concatenate(c) if out else np.zeros(0) for c in zip(*out)] if out else [np.zeros(0)] * 3
             yield pa.RecordBatch.from_arrays([pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(np.float32))], ["node", "other", "far"])
 
-    for _ in range(DESCENTS):
+    changed = 1.0
+    while changed > SETTLED:
         back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "far")
         met = graph.union(keep_nearest(back, REVERSE)).select("node", "other").distinct()
         known = met.join(nodes.select(F.col("node").alias("other"), "point"), "other")
         groups = known.groupBy("node").agg(F.collect_list(F.struct("other", "point")).alias("met")).select("met")
-        graph = stored(keep_nearest(graph.union(groups.mapInArrow(introduce, "node long, other long, far float")), DEGREE), "graph")
+        closer = stored(keep_nearest(graph.union(groups.mapInArrow(introduce, "node long, other long, far float")), DEGREE), "graph")
+        changed = closer.join(graph, ["node", "other"], "left_anti").count() / max(closer.count(), 1)
+        graph = closer
     back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "far")
     return stored(graph.union(keep_nearest(back, REVERSE)).groupBy("node").agg(F.collect_set("other").alias("others")), "graph")
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The ``width`` nearest nodes that greedy search finds for each query (query, sought as half-precision bytes)."""
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, kind: str, width: int = WIDTH) -> DataFrame:
+    """The ``width`` nearest nodes that greedy search finds for each query (query, sought as bytes of ``kind``)."""
     pivots = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(PIVOTS).toPandas()
-    starts, places = matrix(pivots["point"], "<f2").astype(np.float32), pivots["node"].to_numpy()
+    starts, places = matrix(pivots["point"], kind), pivots["node"].to_numpy()
+    middle = starts.mean(axis=0) if len(starts) else 0.0
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
-            sought = matrix(batch.column(1), "<f2").astype(np.float32)
-            far = ((starts**2).sum(axis=1) - 2 * sought @ starts.T) + (sought**2).sum(axis=1)[:, None]
+            sought, near = matrix(batch.column(1), kind) - middle, starts - middle
+            far = np.sqrt(np.maximum((near**2).sum(axis=1) - 2 * sought @ near.T + (sought**2).sum(axis=1)[:, None], 0))
             near = np.argsort(far, axis=1)[:, :width]
             query = np.repeat(batch.column(0).to_numpy(), near.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(places[near].ravel()), pa.array(np.take_along_axis(far, near, axis=1).ravel().astype(np.float32))], ["query", "node", "far"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (matrix(batch.column(i), "<f2").astype(np.float32) for i in (2, 3))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(((one - two) ** 2).sum(axis=1).astype(np.float32))], ["query", "node", "far"])
+            one, two = (matrix(batch.column(i), kind) for i in (2, 3))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.sqrt(((one - two) ** 2).sum(axis=1)).astype(np.float32))], ["query", "node", "far"])
 
     seen = stored(queries.mapInArrow(enter, "query long, node long, far float").withColumn("done", F.lit(False)), "search")
-    for _ in range(ROUNDS):
+    while True:
         best = seen.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))).where(F.col("rank") <= width).where("not done")
         turn = stored(best.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))).where(F.col("rank") <= EXPAND).select("query", "node"), "search-turn")
         if turn.isEmpty():
@@ -177,27 +222,21 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int =
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other rows of every row that ``is_query`` (a condition on vec_id) selects, by an index of all rows."""
-    rows = valid_vectors(vectors, id_col, vector_col).distinct()
+    kind = kind_of(vectors, vector_col)
+    rows = valid_vectors(vectors, id_col, vector_col, kind).distinct()
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     members = stored(rows.withColumn("rank", rank).where(F.col("rank") <= k + 1), "vector-members")
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = matrix(batch.column(1))
-            points = np.clip(points, -6e4, 6e4).astype("<f2") if len(points) else points
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p.tobytes() for p in points], pa.binary())], ["node", "point"])
-
-    nodes = stored(members.where("rank = 1").select("vec_id", "vector").mapInArrow(shorten, "node long, point binary"), "nodes")
-    asked = stored(rows.where(is_query), "queries")
-    queries = stored(asked.mapInArrow(shorten, "node long, point binary").toDF("query", "sought"), "query-points")
-    found = search(build_graph(nodes), nodes, queries)
+    nodes = stored(members.where("rank = 1").select(F.col("vec_id").alias("node"), F.col("vector").alias("point")), "nodes")
+    queries = stored(rows.where(is_query).select(F.col("vec_id").alias("query"), F.col("vector").alias("sought")), "queries")
+    found = search(build_graph(nodes, kind), nodes, queries, kind)
     group = members.where("rank = 1").select(F.col("vec_id").alias("node"), "vector")
     others = found.join(group, "node").join(members.select("vec_id", "vector"), "vector").where("vec_id != query")
-    pairs = others.join(asked.select(F.col("vec_id").alias("query"), F.col("vector").alias("sought")), "query")
+    pairs = others.join(queries, "query")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = np.sqrt(((matrix(batch.column(2)) - matrix(batch.column(3))) ** 2).sum(axis=1))
+            apart = np.sqrt(((matrix(batch.column(2), kind) - matrix(batch.column(3), kind)) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(apart, pa.float64())], ["query_id", "vec_id", "score"])
 
     scored = pairs.select("query", "vec_id", "vector", "sought").mapInArrow(measure, "query_id long, vec_id long, score double")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from launchmart.llm import neighbours
 from launchmart.llm.mixing import deal_blocks, mix_sources, mixed_documents, targets
 from launchmart.llm.neighbours import nearest_vectors
 from launchmart.llm.packing import CAPACITY, TOKENIZER, pack_documents, plan_sequences
@@ -107,6 +108,23 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_close_vectors_are_told_apart(spark, monkeypatch):
+    """Most vectors differ by about 0.00001, and their leaves are over the limit and must be halved."""
+    monkeypatch.setattr(neighbours, "LEAF", 100)
+    monkeypatch.setattr(neighbours, "SAMPLE", 16)
+    rng = np.random.default_rng(4)
+    points = np.concatenate([1 + 1e-5 * rng.normal(size=(700, 16)), rng.normal(size=(100, 16))]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], "vec_id long, embedding array<float>, node string")
+    leaves = neighbours.small_leaves(spark.createDataFrame([(i, bytearray(p.tobytes()), 0) for i, p in enumerate(points)], "node long, point binary, leaf long"), "<f4", 1)
+    assert leaves.count() == len(points) and leaves.groupBy("leaf").count().where("count > 100").isEmpty()
+    right = asked = 0
+    for r in neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("near")).collect():
+        apart = ((points.astype(float) - points[r.query_id].astype(float)) ** 2).sum(axis=1)
+        apart[r.query_id] = np.inf
+        right, asked = right + len(set(np.argsort(apart)[:10]) & set(r.near)), asked + 10
+    assert asked == 400 and right >= 0.9 * asked
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_pipeline_packs_what_it_keeps(spark, request, folder):
     import corpus_pipeline
