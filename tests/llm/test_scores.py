@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from launchmart.llm.labels import fold
+from launchmart.llm.licence_texts import PARAGRAPHS
 from launchmart.llm.license_scan import scan_notices
 from launchmart.llm.quality import quality_scores, score_quality
 from launchmart.llm.tool_calls import link_calls
@@ -67,6 +68,45 @@ def test_notices(spark):
     assert scan_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_notices_in_files_and_longer_lines(spark):
+    """The texts around the notices, and the names in them, are made up for the test."""
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    commented = "#!/bin/sh\n#\n# " + gpl.replace("the ", "the\n# ")
+    mit = "MIT License\n\nCopyright (c) 2020 Jane Doe\n\n" + PARAGRAPHS["MIT"][0].replace(", ", ",\n")
+    texts = [
+        (1, commented, "a"),
+        (2, mit, "b"),
+        (3, "Copyright 2020 Jane Doe, the tool is released under the MIT license since May and was not before", "c"),
+        (4, gpl.replace("General", "Affero General").replace("version 2", "version 3"), "d"),
+        (5, "word " * 200_000 + "Licensed under the Apache License, Version 2.0. Released under the MIT License.", "e"),
+        (6, "Licensed under the Apache License, Version 1.1", "f"),
+        (7, PARAGRAPHS["BSD-2-Clause"][0], "g"),
+        (7, PARAGRAPHS["BSD-3-Clause"][0], "h"),
+        (7, PARAGRAPHS["BSD-3-Clause"][0], "h"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, license string")
+    found = sorted((r.doc_id, r.license) for r in scan_notices(docs).collect())
+    assert found == [(1, "GPL-2.0"), (2, "MIT"), (3, "MIT"), (4, "AGPL-3.0"), (5, "Apache-2.0"), (5, "MIT"), (7, "BSD-2-Clause"), (7, "BSD-3-Clause")]
+
+
+def test_notices_against_every_window(spark):
+    """A made-up notice with words replaced at random, against all windows of its length."""
+    rng = np.random.default_rng(3)
+    notice = [f"n{i}" for i in range(20)] + ["of", "the", "n3", "n4"]
+    pairs = lambda words: set(zip(words, words[1:]))
+    texts, expected = [], {}
+    for i in range(300):
+        changed = [w if rng.random() > 0.12 else "x" for w in notice]
+        words = [f"a{k}" for k in range(rng.integers(0, 9))] + changed + [f"b{k}" for k in range(rng.integers(0, 9))]
+        texts.append((i, " ".join(words)))
+        sets = [pairs(words[k : k + len(notice)]) for k in range(len(words) - len(notice) + 1)]
+        best = max(2 * len(s & pairs(notice)) / (len(s) + len(pairs(notice))) for s in sets)
+        if best >= 0.8:
+            expected[i] = best
+    found = {r.doc_id: r.dice for r in scan_notices(spark.createDataFrame(texts, "doc_id long, text string"), notices={"N": [" ".join(notice)]}).collect()}
+    assert 50 < len(expected) < 250 and found == pytest.approx(expected)
+
+
 def test_tool_calls(spark):
     """The chat is made up for the test."""
     schemas = {"add": {"properties": {"a": "integer", "b": "number"}, "required": ["a"]}}
