@@ -31,6 +31,9 @@ from launchmart.llm.tables import SPACE, WORD, read, running, stored, words_in
 
 WEIGHTS = (5.0, 2.0, 1.0)
 ROWS_PER_BUCKET = 5000
+#: A mix has this many shards, or more where they would exceed WORDS_PER_SHARD.
+LEAST_SHARDS = 64
+WORDS_PER_SHARD = 1 << 25
 
 
 def targets(sizes: Sequence[float], weights: Sequence[float], share: float, repeat: float) -> np.ndarray:
@@ -72,20 +75,22 @@ def mix_sources(
     share: float = 1.5,
     repeat: float = 2.0,
     block_words: int = 8192,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """One row per document with its ``draws``: for each use, the pass, shard, place in the shard and words taken.
 
     Sources in the order of their code points take the ``weights`` in turn,
     repeating. Every source gives one cut document at most; all others are
-    taken whole or not at all in each pass.
+    taken whole or not at all in each pass. Without ``shards``, their number
+    follows from the size of the mix.
     """
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words_in(F.col(text_col)).alias("size")), "mix-sizes")
     totals = sorted(sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["n"] for r in totals], dtype=np.int64)
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(totals))], share, repeat)
     words = np.minimum(np.rint(wanted).astype(np.int64), np.floor(repeat * sizes).astype(np.int64))
+    shards = shards or max(LEAST_SHARDS, -(-int(words.sum()) // WORDS_PER_SHARD))
     blocks = -(-sizes // block_words)
     passes = words // np.maximum(sizes, 1)
     rest = words - passes * sizes
@@ -132,7 +137,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes."""
+    """How many words of every document a weighted mix of the sources takes, and the shard and place of each draw."""
     plan = mix_sources(read(spark, sf_dir, "documents"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
-    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")

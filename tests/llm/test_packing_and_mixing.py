@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from launchmart.llm import neighbours
+from launchmart.llm import mixing, neighbours
 from launchmart.llm.mixing import deal_blocks, mix_sources, mixed_documents, targets
 from launchmart.llm.neighbours import nearest_vectors
 from launchmart.llm.packing import CAPACITY, TOKENIZER, pack_documents, plan_sequences
@@ -85,6 +85,24 @@ def test_mix_hits_its_targets(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_hold_the_mix(spark, sf001, monkeypatch):
+    """The shards together are the mix, and each has its share of every source."""
+    monkeypatch.setattr(mixing, "LEAST_SHARDS", 4)
+    monkeypatch.setattr(mixing, "WORDS_PER_SHARD", 100_000)
+    plan = mixing.mix_sources(spark.read.parquet(f"{sf001}/documents.parquet"), block_words=500)
+    sources = {r.source: r for r in plan.groupBy("source").agg(F.first("target").alias("target")).collect()}
+    dealt = plan.select("source", F.explode("draws").alias("d")).groupBy("source", "d.shard").agg(F.sum("d.words").alias("words")).collect()
+    total = sum(r.target for r in sources.values())
+    shards = -(-round(total) // 100_000)
+    assert shards > 4 and {r.shard for r in dealt} == set(range(shards))
+    for name, source in sources.items():
+        mine = [r.words for r in dealt if r.source == name]
+        assert abs(sum(mine) - source.target) <= 1
+        if source.target > 0.2 * total:
+            assert len(mine) == shards and max(mine) < 2 * source.target / shards
+    assert "draws" in mixing.source_mix(spark, sf001).columns
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(600, 8)).astype(np.float32)
