@@ -9,8 +9,8 @@ same set form one class at once; everything below works on classes.
 2. Candidates: bands of consecutive registers are hashed. Of a band's bucket with
    up to SMALL classes all pairs are candidates. In a larger one every class is
    compared with a few others only: the one that shares the most bands with
-   anything, and PIVOTS chosen by hash. So a bucket of any size costs each of its
-   members the same.
+   anything, and PIVOTS chosen by hash. All buckets choose alike, so a large group
+   mostly meets the same few in every band, and each pair is compared once.
 3. The share of equal registers, corrected for accidental agreement, estimates
    the Jaccard similarity and drops candidates that are clearly too far apart.
 4. The rest are verified on their full sets, and connected components follow.
@@ -41,7 +41,7 @@ REGISTERS = 128
 MANTISSA = 10
 BAND = 5
 SMALL = 8
-PIVOTS = 3
+PIVOTS = 1
 #: Counters that the runs of words share when they are put in order of their frequency.
 SLOTS = 1 << 20
 #: Standard errors by which an estimate may miss the threshold and still be verified.
@@ -136,7 +136,7 @@ def candidates(members: DataFrame) -> DataFrame:
     small, large = members.where(F.col("n") <= SMALL), members.where(F.col("n") > SMALL)
     pairs = small.select("bucket", F.col("node").alias("a")).join(small.select("bucket", F.col("node").alias("b")), "bucket").where("a < b").select("a", "b")
     ranked = large.join(central, "node")
-    chosen = [F.max_by("node", F.struct("links", "node"))] + [F.max_by("node", F.xxhash64("node", "bucket", F.lit(i))) for i in range(PIVOTS)]
+    chosen = [F.max_by("node", F.struct("links", "node"))] + [F.max_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)]
     pivots = ranked.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
     stars = large.join(pivots, "bucket").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
     return pairs.union(stars.select(F.least("node", "pivot"), F.greatest("node", "pivot"))).distinct()
