@@ -8,18 +8,22 @@ Comparing all such strings directly would shuffle the corpus many times over, so
    share theirs, so a document becomes short runs of strings with one anchor each.
 2. Runs whose anchor occurs once in the corpus hold nothing that repeats.
 3. A run that occurs as a whole elsewhere repeats as a whole.
-4. The other runs meet by anchor, one copy of each, and their strings are sorted as
-   suffixes cut at LENGTH: multikey quicksort, eight bytes at a time, to a shallow
-   depth, then blind tries, which look only at the places where strings part.
+4. One copy of each other run is cut where the longer side of the anchor changes.
+   Every string of a part then holds the anchor and SIDE bytes on that side, and the
+   parts meet by both, so one common anchor is spread over many tasks. Their strings
+   are sorted as suffixes cut at LENGTH: multikey quicksort, eight bytes at a time, to a
+   shallow depth, then blind tries, which look only at the places where strings part.
 
 Null and empty texts, and texts shorter than LENGTH, repeat nothing. Rows that repeat
-are separate documents, so their texts of LENGTH bytes and more go entirely.
+are separate documents, so their texts of LENGTH bytes and more go entirely. Very long
+texts are handled whole, one at a time. An empty table gives an empty result, and
+columns other than the id and the text are not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +35,18 @@ from launchmart.llm.words import Substrings, slices, utf8
 
 LENGTH = 200
 GRAM = 32
+#: Of the bytes beside its anchor, a string has at least this many on one side.
+SIDE = (LENGTH - GRAM) // 2
 #: Eight-byte steps of the multikey quicksort before blind tries take over.
 SHALLOW = 6
 SORT_BYTES = 1 << 22
 
 
 def anchored_runs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one anchor: row, first start, number of starts, anchor hash, whole run's hash."""
+    """Runs of string starts with one anchor: row, first start, number of starts, bytes from there to the anchor, anchor hash, whole run's hash."""
     span = LENGTH - GRAM + 1
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     text, at = Substrings(data), np.arange(len(data) - GRAM + 1)
     least = (text(at, at + GRAM) >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
     width = 1
@@ -55,7 +61,17 @@ def anchored_runs(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]) if len(row) else row
     count = np.diff(np.r_[first, len(row)])
     begin, anchor = start[first], anchor[first]
-    return row[first], begin, count, text(anchor, anchor + GRAM), text(begin, begin + count - 1 + LENGTH)
+    return row[first], begin, count, anchor - begin, text(anchor, anchor + GRAM), text(begin, begin + count - 1 + LENGTH)
+
+
+def parts(body: bytes, begin: int, n: int, lead: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """A run's part with the longer side before the anchor and the one with it behind: what they meet by, begin, n and bytes."""
+    before = min(max(lead - SIDE + 1, 0), n)
+    anchor = begin + lead
+    for first, count, side in ((begin, before, anchor - SIDE), (begin + before, n - before, anchor)):
+        if count:
+            meet = int.from_bytes(blake2b(body[side : side + SIDE + GRAM], digest_size=8).digest(), "little", signed=True)
+            yield meet, first, count, body[first : first + count - 1 + LENGTH]
 
 
 def repeated_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -95,43 +111,44 @@ def repeated_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) ->
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the removed ``spans`` (begin, end in bytes)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
-            hashes, count = np.unique(anchored_runs(*utf8(part.column(0)))[3], return_counts=True)
+            hashes, count = np.unique(anchored_runs(*utf8(part.column(0)))[4], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["anchor", "n"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 2):
-            data, edges = utf8(part.column(2))
-            row, begin, count, anchor, whole = anchored_runs(data, edges)
-            ids = [part.column(i).take(pa.array(row)) for i in (0, 1)]
-            rest = [pa.array(begin - edges[row]), pa.array(count), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))]
-            yield pa.RecordBatch.from_arrays([*ids, *rest], ["doc_id", "key", "begin", "n", "anchor", "whole"])
-
-    repeated = rows.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor")
-    shared = stored(rows.mapInArrow(runs, f"doc_id {kind}, key long, begin long, n long, anchor long, whole long").join(repeated, "anchor"), "shared-runs")
-    distinct = stored(shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("key", "begin", "n")).alias("at")), "distinct-runs")
-    open_anchors = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("uses").alias("least")).where("kinds > 1 and least = 1").select("anchor")
-    wanted = distinct.join(open_anchors, "anchor").groupBy("at.key").agg(F.collect_list(F.struct("anchor", "at.begin", "at.n", (F.col("uses") == 1).alias("single"))).alias("runs"))
+        for part in slices(batches, 1):
+            data, edges = utf8(part.column(1))
+            row, begin, count, lead, anchor, whole = anchored_runs(data, edges)
+            found = [pa.array(x) for x in (begin - edges[row], count, lead, anchor.view(np.int64), whole.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *found], ["key", "begin", "n", "lead", "anchor", "whole"])
+
+    # Both lists of anchors are stored before they are joined: Spark can then split the rows of a common one.
+    repeated = stored(rows.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("uses")).where("uses > 1").select("anchor"), "repeated-anchors")
+    found = rows.select("key", "text").mapInArrow(runs, "key binary, begin long, n long, lead long, anchor long, whole long")
+    shared = stored(found.join(repeated, "anchor"), "shared-runs")
+    distinct = stored(shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("key", "begin", "n", "lead")).alias("at")), "distinct-runs")
+    open_anchors = stored(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("uses").alias("least")).where("kinds > 1 and least = 1").select("anchor"), "open-anchors")
+    wanted = distinct.join(open_anchors, "anchor").groupBy("at.key").agg(F.collect_list(F.struct("at.begin", "at.n", "at.lead", (F.col("uses") == 1).alias("single"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             out = []
             for key, body, found in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_pylist()):
                 data = body.encode()
-                out += [(r["anchor"], key, r["begin"], r["n"], r["single"], data[r["begin"] : r["begin"] + r["n"] - 1 + LENGTH]) for r in found]
-            yield pa.RecordBatch.from_pylist([dict(zip(("anchor", "key", "begin", "n", "single", "body"), x)) for x in out], schema=RUNS)
+                out += [(meet, key, begin, n, r["single"], piece) for r in found for meet, begin, n, piece in parts(data, r["begin"], r["n"], r["lead"])]
+            yield pa.RecordBatch.from_pylist([dict(zip(RUNS.names, x)) for x in out], schema=RUNS)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches([], schema=RUNS)
         for batch in batches:
             held = pa.concat_tables([held, pa.Table.from_batches([batch.cast(RUNS)])])
             if held.nbytes > SORT_BYTES:
-                anchor = held.column("anchor").to_numpy()
-                whole = int(np.searchsorted(anchor, anchor[-1]))
+                meet = held.column("meet").to_numpy()
+                whole = int(np.searchsorted(meet, meet[-1]))
                 if whole:
                     yield from strings(held.slice(0, whole))
                     held = held.slice(whole)
@@ -140,20 +157,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def strings(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        anchor, begin, n, single = (table.column(c).to_numpy() for c in ("anchor", "begin", "n", "single"))
+        meet, begin, n, single = (table.column(c).to_numpy() for c in ("meet", "begin", "n", "single"))
         data = np.frombuffer(b"".join(table.column("body").to_pylist()) + bytes(8), dtype=np.uint8)
         place = np.r_[0, np.cumsum(n - 1 + LENGTH)[:-1]]
         run = np.repeat(np.arange(len(n)), n)
         offset = np.arange(len(run)) - np.repeat(np.r_[0, np.cumsum(n)[:-1]], n)
-        hit = repeated_strings(data, place[run] + offset, anchor[run]) & single[run]
+        hit = repeated_strings(data, place[run] + offset, meet[run]) & single[run]
         first = np.flatnonzero(hit & ~np.r_[False, hit[:-1] & (run[1:] == run[:-1])])
         last = np.flatnonzero(hit & ~np.r_[hit[1:] & (run[1:] == run[:-1]), False])
         key = table.column("key").combine_chunks().take(pa.array(run[first]))
         yield pa.RecordBatch.from_arrays([key, pa.array(begin[run[first]] + offset[first]), pa.array(last - first + 1)], ["key", "begin", "n"])
 
     texts = rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
-    met = texts.select("key", "text", "runs").mapInArrow(cut, "anchor long, key long, begin long, n long, single boolean, body binary")
-    partly = met.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_runs, "key long, begin long, n long")
+    met = texts.select("key", "text", "runs").mapInArrow(cut, "meet long, key binary, begin long, n long, single boolean, body binary")
+    partly = met.repartition("meet").sortWithinPartitions("meet").mapInArrow(sort_runs, "key binary, begin long, n long")
     wholly = shared.join(distinct.where("uses > 1").select("anchor", "whole"), ["anchor", "whole"]).select("key", "begin", "n").distinct()
     spans = partly.union(wholly).groupBy("key").agg(F.collect_list(F.struct("begin", "n")).alias("found"))
 
@@ -178,7 +195,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<begin:long,end:long>>")
 
 
-RUNS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("begin", pa.int64()), ("n", pa.int64()), ("single", pa.bool_()), ("body", pa.binary())])
+RUNS = pa.schema([("meet", pa.int64()), ("key", pa.binary()), ("begin", pa.int64()), ("n", pa.int64()), ("single", pa.bool_()), ("body", pa.binary())])
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -122,6 +122,19 @@ def test_repeated_passages(spark, rows):
     assert sum(r.n_removed for r in found.values()) > 0
 
 
+def test_repeated_passages_around_a_common_line(spark):
+    """Made-up texts with one line in common: alone it is too short to go, and with a neighbour that is common too it goes."""
+    rng = random.Random(8)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, before, after = fresh(150), [fresh(60) for _ in range(5)], [fresh(60) for _ in range(5)]
+    texts = [fresh(90) + rng.choice([*before, fresh(60)]) + line + rng.choice([*after, fresh(60)]) + fresh(rng.choice([0, 90])) for _ in range(400)]
+    starts = Counter(t[k : k + LENGTH] for t in texts for k in range(len(t) - LENGTH + 1))
+    found = {r.doc_id: r.n_removed for r in find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    gone = lambda t: len({b for k in range(len(t) - LENGTH + 1) if starts[t[k : k + LENGTH]] > 1 for b in range(k, k + LENGTH)})
+    assert found == {i: gone(t) for i, t in enumerate(texts)}
+    assert 0 in found.values() and max(found.values()) > LENGTH
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (find_copies(empty), drop_copies(empty), find_near_copies(empty), find_repeats(empty)):
