@@ -1,7 +1,7 @@
 """Vehicle standings that are kept up to date from what each load changes.
 
 The published table holds outcome counts per vehicle, and how many in-scope launches they
-come from. A load names the launches it inserted or replaced. Only those are counted, once
+come from. A load returns the launches it inserted or replaced. Only those are counted, once
 as bronze had them and once as it has them now, and the difference is added to the
 published counts. A changed seed moves other launches too: then ``publish_standings``
 counts everything afresh.
@@ -50,12 +50,11 @@ def refresh_standings(store: BronzeStore, source: DataFrame | Callable[[], DataF
     """
     if table.current() is None:
         publish_standings(store.current(), seed, table)
-    published, before = table.current(), store.current()
-    changed = store.load(source, source_name).changed
+    published = table.current()
+    before, after = store.load(source, source_name).before_and_after()
     measures = ["launches", *COUNTS]
-    affected = lambda bronze: outcome_counts(bronze.join(changed, "launch_id", "left_semi"), seed)
-    taken = affected(before).select("config_id", *[(-F.col(c)).alias(c) for c in measures])
-    moved = taken.union(affected(store.current()).select("config_id", *measures)).groupBy("config_id").agg(*[F.sum(c).alias(f"more_{c}") for c in measures])
+    taken = outcome_counts(before, seed).select("config_id", *[(-F.col(c)).alias(c) for c in measures])
+    moved = taken.union(outcome_counts(after, seed).select("config_id", *measures)).groupBy("config_id").agg(*[F.sum(c).alias(f"more_{c}") for c in measures])
     old = published.select("config_id", *[F.col(c).alias(f"old_{c}") for c in measures])
     merged = old.join(moved, "config_id", "full_outer")
     both = [(F.coalesce(f"old_{c}", F.lit(0)).alias(f"old_{c}"), (F.coalesce(f"old_{c}", F.lit(0)) + F.coalesce(f"more_{c}", F.lit(0))).alias(f"new_{c}")) for c in measures]

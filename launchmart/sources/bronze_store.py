@@ -1,12 +1,13 @@
 """Bronze in buckets of launches, named by a manifest and the load audit log.
 
 Plain Parquet has no row-level ``MERGE`` and a path cannot be overwritten while it is
-being read. So bronze is kept in buckets by a hash of the launch id, and a load writes
-the buckets that it changes anew under ``<root>/bronze/<run id>``. The manifest then
-lists, for every bucket, the load that wrote its newest files, and the audit row comes
-last. The current bronze is what the manifest of the newest ``success`` audit row lists:
-a failed or interrupted load never changes what readers see, and a load of a few launches
-costs a few buckets, however large the table is. Before the first load the current bronze
+being read. So bronze is kept in buckets by a hash of the launch id, and a load writes only
+its new and newer launches, as one more layer of their buckets under ``<root>/bronze/<run id>``.
+Readers put the newer launches in place of the older ones. A bucket that has LAYERS layers is
+written anew with the next load that changes it. The manifest lists the layers of every bucket,
+and the audit row comes last. The current bronze is what the manifest of the newest ``success``
+audit row lists: a failed or interrupted load never changes what readers see, and a load costs
+as much as it changes, however large the table is. Before the first load the current bronze
 is an optional base table given at construction; the first load that changes it puts all of it
 into buckets. The store assumes one writer at a time.
 
@@ -22,9 +23,10 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,11 +55,17 @@ NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STAGING_COLUMNS])
 STORED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(AWAITS_VERSION, T.BooleanType())])
-# One row per bucket and load: which load wrote the bucket's files, and how many buckets there are.
-MANIFEST_SCHEMA = "run_id string, bucket int, written_by string, buckets int"
+# Whether a row stands in for older stored copies of its launch, not for itself.
+IS_UPDATE = "is_update"
+LAYER_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField(IS_UPDATE, T.BooleanType())])
+# One row per load, bucket and layer: which load wrote the layer, its place among the bucket's layers, whether it
+# holds updates, and how many buckets there are.
+MANIFEST_SCHEMA = "run_id string, bucket int, written_by string, buckets int, place int, updates boolean"
 
 #: Enough for some tens of gigabytes; a larger table should have one bucket for about each gigabyte.
 BUCKETS = 32
+#: More layers make loads cheaper and reading dearer.
+LAYERS = 8
 
 
 @dataclass
@@ -67,8 +75,16 @@ class LoadResult:
     rows_inserted: int
     rows_updated: int
     status: str
-    #: ``launch_id`` of every launch that the load inserted or replaced.
-    changed: DataFrame
+    #: The launches that the load inserted or replaced: their rows in the source, and in bronze before the load.
+    changes: DataFrame
+    present: DataFrame
+
+    def before_and_after(self) -> tuple[DataFrame, DataFrame]:
+        """The bronze rows of the changed launches as they were and as they are now."""
+        before = materialize(self.present)
+        new = self.changes.where("replaces is null").select(*STAGING_COLUMNS)
+        after = replace_older(before, self.changes.where("replaces > 0").select(*STAGING_COLUMNS))
+        return before.select(*STAGING_COLUMNS), after.select(*STAGING_COLUMNS).union(new)
 
 
 class BronzeStore:
@@ -109,10 +125,16 @@ class BronzeStore:
         )
 
     def manifest(self) -> dict[int, str] | None:
-        """For each bucket with rows, the load that wrote its current files; None before the first load that changed anything."""
+        """For each bucket with rows, the load that wrote its newest layer; None before the first load that changed anything."""
+        layers = self._layers()
+        return None if layers is None else {b: found[-1].written_by for b, found in layers.items()}
+
+    def _layers(self) -> dict[int, list[Row]] | None:
+        """The layers (written_by, updates) of each bucket with rows, oldest first."""
         try:
             listed = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            runs = listed.groupBy("run_id").agg(F.collect_list(F.struct("bucket", "written_by")).alias("files"), F.max("buckets").alias("buckets"))
+            layer = F.struct("bucket", "place", "written_by", "updates")
+            runs = listed.groupBy("run_id").agg(F.sort_array(F.collect_list(layer)).alias("layers"), F.max("buckets").alias("buckets"))
             newest = runs.join(self.audit().where("status = 'success'"), "run_id").orderBy(F.desc("run_timestamp"), F.desc("run_id")).limit(1).collect()
         except AnalysisException as error:
             if error.getCondition() not in NO_FILES:
@@ -121,24 +143,40 @@ class BronzeStore:
         if not newest:
             return None
         self.buckets = newest[0].buckets
-        return {f.bucket: f.written_by for f in newest[0].files}
+        found: dict[int, list[Row]] = {}
+        for layer in newest[0].layers:
+            found.setdefault(layer.bucket, []).append(layer)
+        return found
 
     def current(self) -> DataFrame:
         """The current bronze table (all string columns)."""
-        return self._rows(self.manifest()).select(*STAGING_COLUMNS)
-
-    def _rows(self, files: dict[int, str] | None, only: set[int] | None = None) -> DataFrame:
-        """The stored rows that a manifest lists, of all buckets or ``only`` some."""
-        if files is None and self.base is not None:
-            return self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION))
-        paths = [f"{self.bronze_root}/{run}/bucket={b}" for b, run in (files or {}).items() if only is None or b in only]
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], STORED_SCHEMA)
+        return self._rows(self._layers()).select(*STAGING_COLUMNS)
+
+    def _rows(self, layers: dict[int, list[Row]] | None, only: set[int] | None = None, launches: DataFrame | None = None) -> DataFrame:
+        """The stored rows of all buckets or ``only`` some, and of all launches or those with a ``launch_id`` in ``launches``."""
+        wanted = lambda rows: rows if launches is None else rows.join(launches, "launch_id", "left_semi").select(*rows.columns)
+        if layers is None and self.base is not None:
+            return wanted(self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION)))
+        parts = {True: [], False: []}
+        for b, found in (layers or {}).items():
+            if only is None or b in only:
+                parts[any(x.updates for x in found)] += [f"{self.bronze_root}/{x.written_by}/bucket={b}" for x in found]
+        stored = [self.spark.createDataFrame([], STORED_SCHEMA)]
+        if parts[False]:
+            stored.append(wanted(self.spark.read.schema(STORED_SCHEMA).parquet(*parts[False])))
+        if parts[True]:
+            rows = wanted(self.spark.read.schema(LAYER_SCHEMA).parquet(*parts[True]))
+            # A later update of a launch always has a greater version than an earlier one.
+            newest = rows.where(IS_UPDATE).groupBy("launch_id").agg(F.max_by(F.struct(*STAGING_COLUMNS), "last_updated").alias("newest")).select("newest.*")
+            own = rows.where(~F.coalesce(IS_UPDATE, F.lit(False))).select(*STORED_SCHEMA.names)
+            stored.append(replace_older(own, newest).select(*STORED_SCHEMA.names))
+        return reduce(DataFrame.union, stored[1:] or stored)
 
     def _bucket(self) -> Column:
         """Rows without an id are spread by the page that they came from."""
         return F.pmod(F.xxhash64(F.coalesce("launch_id", "source_file")), F.lit(self.buckets)).cast("int")
 
-    def _changes(self, source: DataFrame, files: dict[int, str] | None) -> DataFrame:
+    def _changes(self, source: DataFrame, layers: dict[int, list[Row]] | None) -> DataFrame:
         """The source rows that bronze lacks or has older copies of, with their ``bucket`` and the number of copies they
         replace (null for a new launch).
 
@@ -146,23 +184,26 @@ class BronzeStore:
         """
         incoming = materialize(dedupe_latest(quarantine(source)[0].select(*STAGING_COLUMNS)).withColumn("bucket", self._bucket()))
         touched = {r.bucket for r in incoming.select("bucket").distinct().collect()}
-        present = self._rows(files, touched).select("launch_id", F.col("last_updated").alias("_present"), AWAITS_VERSION, F.xxhash64("launch_id").alias("_hash"))
+        present = self._rows(layers, touched, incoming.select("launch_id")).select("launch_id", F.col("last_updated").alias("_present"), AWAITS_VERSION, F.xxhash64("launch_id").alias("_hash"))
         known = present.join(incoming.select("launch_id", "last_updated", F.xxhash64("launch_id").alias("_hash")), ["_hash", "launch_id"])
         replaced = known.groupBy("launch_id").agg(F.count_if(is_newer("last_updated", "_present", AWAITS_VERSION)).alias("replaces"))
         return materialize(incoming.join(replaced, "launch_id", "left").where("replaces is null or replaces > 0"))
 
-    def _write(self, run_id: str, changes: DataFrame, changed: set[int], files: dict[int, str] | None) -> None:
-        """Write the changed buckets anew, then the manifest that lists them beside the others."""
-        present = self._rows(files, changed).withColumn("bucket", self._bucket())
-        kept = replace_older(present, changes.where("replaces > 0")).drop("_action")
-        new = changes.where("replaces is null").withColumn(AWAITS_VERSION, F.col("last_updated").isNull()).select(*kept.columns)
+    def _write(self, run_id: str, changes: DataFrame, updates: dict[int, bool], layers: dict[int, list[Row]] | None) -> None:
+        """Write the changes as a layer of their buckets, then the manifest; ``updates`` tells of each changed bucket whether stored rows are replaced."""
+        is_update = F.col("replaces").isNotNull()
+        rows = changes.select(*STAGING_COLUMNS, (F.col("last_updated").isNull() & ~is_update).alias(AWAITS_VERSION), is_update.alias(IS_UPDATE), "bucket")
+        anew = None if layers is None else {b for b in updates if len(layers.get(b, ())) >= LAYERS}
+        if anew is None or anew:
+            rows = self._rows(layers, anew).withColumn(IS_UPDATE, F.lit(False)).withColumn("bucket", self._bucket()).union(rows)
         # Spark splits a bucket that one repeated id makes large, and joins small ones.
-        dealt = kept.union(new).hint("rebalance", F.col("bucket"))
         path = f"{self.bronze_root}/{run_id}"
-        dealt.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        written = {r.bucket: run_id for r in self.spark.read.parquet(path).select("bucket").distinct().collect()}
-        rows = [(run_id, b, run, self.buckets) for b, run in ((files or {}) | written).items()]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        rows.hint("rebalance", F.col("bucket")).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        listed = {b: [(x.written_by, x.updates) for x in found] for b, found in (layers or {}).items() if b not in anew}
+        for r in self.spark.read.parquet(path).select("bucket").distinct().collect():
+            listed.setdefault(r.bucket, []).append((run_id, updates.get(r.bucket, False)))
+        entries = [(run_id, b, by, self.buckets, place, updated) for b, found in listed.items() for place, (by, updated) in enumerate(found)]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def load(self, source: DataFrame | Callable[[], DataFrame], source_name: str) -> LoadResult:
         """Upsert ``source`` into bronze and append one audit row, success or failed.
@@ -182,12 +223,12 @@ class BronzeStore:
         try:
             source = source() if callable(source) else source
             rows_in_source = source.count()
-            files = self.manifest()
-            changes = self._changes(source, files)
+            layers = self._layers()
+            changes = self._changes(source, layers)
             moved = changes.groupBy("bucket").agg(F.count_if(F.col("replaces").isNull()).alias("i"), F.coalesce(F.sum("replaces"), F.lit(0)).alias("u")).collect()
             inserted, updated = sum(r.i for r in moved), sum(r.u for r in moved)
             if moved:
-                self._write(run_id, changes, {r.bucket for r in moved}, files)
+                self._write(run_id, changes, {r.bucket: r.u > 0 for r in moved}, layers)
             status = "success"
         except Exception:
             self._write_audit(run_id, started, source_name, rows_in_source, 0, 0, time.monotonic() - clock, "failed")
@@ -196,7 +237,8 @@ class BronzeStore:
             run_id, started, source_name, rows_in_source, inserted, updated, time.monotonic() - clock, status
         )
         log.info("load %s: %d source rows, %d inserted, %d updated", run_id, rows_in_source, inserted, updated)
-        return LoadResult(run_id, rows_in_source, inserted, updated, status, changes.select("launch_id"))
+        present = self._rows(layers, {r.bucket for r in moved}, changes.select("launch_id"))
+        return LoadResult(run_id, rows_in_source, inserted, updated, status, changes, present)
 
     def _write_audit(self, run_id, started, source_name, rows, inserted, updated, seconds, status) -> None:
         row = [(run_id, started, source_name, int(rows), int(inserted), int(updated), round(float(seconds), 2), status)]

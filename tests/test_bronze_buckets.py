@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from launchmart.sources import bronze_store
 from launchmart.sources.bronze_store import BronzeStore
 
 from .test_rules import bronze_df
@@ -47,3 +48,18 @@ def test_readers_stay_on_the_old_files_when_a_load_fails(spark, tmp_dir, monkeyp
     with pytest.raises(OSError):
         store.load(rows(spark, "ab", "2021"), "third")
     assert store.manifest() == files and sorted(store.current().collect()) == before
+
+
+def test_a_load_writes_only_the_launches_it_changes(spark, tmp_dir, monkeypatch):
+    """Also when a bucket has so many layers that it is written anew."""
+    monkeypatch.setattr(bronze_store, "LAYERS", 3)
+    copies = [dict(launch_id="a", last_updated=v, name="old") for v in ("2001", "2009", None)]
+    base = bronze_df(spark, [*copies, *[dict(launch_id=f"launch-{i}", last_updated="2000") for i in range(50)]])
+    store = BronzeStore(spark, f"{tmp_dir}/store", base=base, buckets=1)
+    written = lambda result: spark.read.parquet(f"{store.bronze_root}/{result.run_id}").count()
+    first = store.load(rows(spark, ["new"], None), "first")
+    loads = [store.load(rows(spark, ["a", "new"], version, version), version) for version in ("2002", "2003", "2010", "2011")]
+    assert [written(r) for r in (first, *loads)] == [54, 2, 2, 56, 2]
+    assert [(r.rows_inserted, r.rows_updated) for r in loads] == [(0, 2), (0, 2), (0, 3), (0, 3)]
+    found = sorted((r.launch_id, r.last_updated, r.name) for r in store.current().where("last_updated is distinct from '2000'").fillna("").collect())
+    assert found == [("a", "", "old"), ("a", "2011", "2011"), ("a", "2011", "2011"), ("new", "2011", "2011")] and store.current().count() == 54
