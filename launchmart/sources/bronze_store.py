@@ -21,7 +21,7 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -66,6 +66,8 @@ MANIFEST_SCHEMA = "run_id string, bucket int, written_by string, buckets int, pl
 BUCKETS = 32
 #: More layers make loads cheaper and reading dearer.
 LAYERS = 8
+#: Launch texts repeat a lot; this takes about two thirds of the disk that the default takes.
+COMPRESSION = "zstd"
 
 
 @dataclass
@@ -152,53 +154,76 @@ class BronzeStore:
         """The current bronze table (all string columns)."""
         return self._rows(self._layers()).select(*STAGING_COLUMNS)
 
-    def _rows(self, layers: dict[int, list[Row]] | None, only: set[int] | None = None, launches: DataFrame | None = None) -> DataFrame:
-        """The stored rows of all buckets or ``only`` some, and of all launches or those with a ``launch_id`` in ``launches``."""
+    def _rows(
+        self,
+        layers: dict[int, list[Row]] | None,
+        only: set[int] | None = None,
+        launches: DataFrame | None = None,
+        columns: Sequence[str] = STAGING_COLUMNS,
+    ) -> DataFrame:
+        """``columns`` (id and version among them) of the stored rows of all buckets or ``only`` some, and of all launches or
+        those with a ``launch_id`` in ``launches``."""
+        kept = [*columns, AWAITS_VERSION]
         wanted = lambda rows: rows if launches is None else rows.join(launches, "launch_id", "left_semi").select(*rows.columns)
         if layers is None and self.base is not None:
-            return wanted(self.base.select(*STAGING_COLUMNS, F.lit(False).alias(AWAITS_VERSION)))
+            return wanted(self.base.select(*columns, F.lit(False).alias(AWAITS_VERSION)))
         parts = {True: [], False: []}
         for b, found in (layers or {}).items():
             if only is None or b in only:
                 parts[any(x.updates for x in found)] += [f"{self.bronze_root}/{x.written_by}/bucket={b}" for x in found]
-        stored = [self.spark.createDataFrame([], STORED_SCHEMA)]
+        stored = [self.spark.createDataFrame([], STORED_SCHEMA).select(*kept)]
         if parts[False]:
-            stored.append(wanted(self.spark.read.schema(STORED_SCHEMA).parquet(*parts[False])))
+            stored.append(wanted(self.spark.read.schema(STORED_SCHEMA).parquet(*parts[False]).select(*kept)))
         if parts[True]:
-            rows = wanted(self.spark.read.schema(LAYER_SCHEMA).parquet(*parts[True]))
+            rows = wanted(self.spark.read.schema(LAYER_SCHEMA).parquet(*parts[True]).select(*kept, IS_UPDATE))
             # A later update of a launch always has a greater version than an earlier one.
-            newest = rows.where(IS_UPDATE).groupBy("launch_id").agg(F.max_by(F.struct(*STAGING_COLUMNS), "last_updated").alias("newest")).select("newest.*")
-            own = rows.where(~F.coalesce(IS_UPDATE, F.lit(False))).select(*STORED_SCHEMA.names)
-            stored.append(replace_older(own, newest).select(*STORED_SCHEMA.names))
+            newest = rows.where(IS_UPDATE).groupBy("launch_id").agg(F.max_by(F.struct(*columns), "last_updated").alias("newest")).select("newest.*")
+            own = rows.where(~F.coalesce(IS_UPDATE, F.lit(False))).select(*kept)
+            stored.append(replace_older(own, newest).select(*kept))
         return reduce(DataFrame.union, stored[1:] or stored)
 
-    def _bucket(self) -> Column:
-        """Rows without an id are spread by the page that they came from."""
-        return F.pmod(F.xxhash64(F.coalesce("launch_id", "source_file")), F.lit(self.buckets)).cast("int")
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _changes(self, source: DataFrame, layers: dict[int, list[Row]] | None) -> DataFrame:
+    def _keep(self, rows: DataFrame, run_id: str, name: str) -> DataFrame:
+        """Store an intermediate result of a load, compressed, and read it from there."""
+        path = f"{self.root}/loads/{run_id}/{name}"
+        rows.write.option("compression", COMPRESSION).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _changes(self, run_id: str, source: DataFrame, layers: dict[int, list[Row]] | None) -> DataFrame:
         """The source rows that bronze lacks or has older copies of, with their ``bucket`` and the number of copies they
         replace (null for a new launch).
 
-        Only the keys and versions of the buckets that the source touches are read for it.
+        Keys and versions alone tell which these are, so whole rows are only moved once, and of the stored ones only the
+        keys and versions of the buckets that the source touches are read.
         """
-        incoming = materialize(dedupe_latest(quarantine(source)[0].select(*STAGING_COLUMNS)).withColumn("bucket", self._bucket()))
-        touched = {r.bucket for r in incoming.select("bucket").distinct().collect()}
-        present = self._rows(layers, touched, incoming.select("launch_id")).select("launch_id", F.col("last_updated").alias("_present"), AWAITS_VERSION, F.xxhash64("launch_id").alias("_hash"))
-        known = present.join(incoming.select("launch_id", "last_updated", F.xxhash64("launch_id").alias("_hash")), ["_hash", "launch_id"])
+        source = quarantine(source)[0].select(*STAGING_COLUMNS)
+        versions = source.groupBy("launch_id").agg(F.max("last_updated").alias("last_updated"))
+        versions = self._keep(versions.withColumn("bucket", self._bucket(F.col("launch_id"))), run_id, "versions")
+        touched = {r.bucket for r in versions.select("bucket").distinct().collect()}
+        present = self._rows(layers, touched, versions.select("launch_id"), ("launch_id", "last_updated"))
+        present = present.select("launch_id", F.col("last_updated").alias("_present"), AWAITS_VERSION, F.xxhash64("launch_id").alias("_hash"))
+        known = present.join(versions.select("launch_id", "last_updated", F.xxhash64("launch_id").alias("_hash")), ["_hash", "launch_id"])
         replaced = known.groupBy("launch_id").agg(F.count_if(is_newer("last_updated", "_present", AWAITS_VERSION)).alias("replaces"))
-        return materialize(incoming.join(replaced, "launch_id", "left").where("replaces is null or replaces > 0"))
+        changed = versions.drop("last_updated").join(replaced, "launch_id", "left").where("replaces is null or replaces > 0")
+        return self._keep(dedupe_latest(source).join(changed, "launch_id"), run_id, "changes")
 
     def _write(self, run_id: str, changes: DataFrame, updates: dict[int, bool], layers: dict[int, list[Row]] | None) -> None:
         """Write the changes as a layer of their buckets, then the manifest; ``updates`` tells of each changed bucket whether stored rows are replaced."""
         is_update = F.col("replaces").isNotNull()
         rows = changes.select(*STAGING_COLUMNS, (F.col("last_updated").isNull() & ~is_update).alias(AWAITS_VERSION), is_update.alias(IS_UPDATE), "bucket")
         anew = None if layers is None else {b for b in updates if len(layers.get(b, ())) >= LAYERS}
-        if anew is None or anew:
-            rows = self._rows(layers, anew).withColumn(IS_UPDATE, F.lit(False)).withColumn("bucket", self._bucket()).union(rows)
+        # Rows without an id are spread by the page that they came from.
+        bucket = self._bucket(F.coalesce("launch_id", "source_file"))
+        old = lambda: self._rows(layers, anew).withColumn(IS_UPDATE, F.lit(False)).withColumn("bucket", bucket)
         # Spark splits a bucket that one repeated id makes large, and joins small ones.
+        rows = (old().union(rows) if anew else rows).hint("rebalance", F.col("bucket"))
+        if anew is None:
+            # The whole base table goes into its buckets from where it is read, without a shuffle.
+            rows = old().union(rows)
         path = f"{self.bronze_root}/{run_id}"
-        rows.hint("rebalance", F.col("bucket")).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        rows.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy("bucket").parquet(path)
         listed = {b: [(x.written_by, x.updates) for x in found] for b, found in (layers or {}).items() if b not in anew}
         for r in self.spark.read.parquet(path).select("bucket").distinct().collect():
             listed.setdefault(r.bucket, []).append((run_id, updates.get(r.bucket, False)))
@@ -224,7 +249,7 @@ class BronzeStore:
             source = source() if callable(source) else source
             rows_in_source = source.count()
             layers = self._layers()
-            changes = self._changes(source, layers)
+            changes = self._changes(run_id, source, layers)
             moved = changes.groupBy("bucket").agg(F.count_if(F.col("replaces").isNull()).alias("i"), F.coalesce(F.sum("replaces"), F.lit(0)).alias("u")).collect()
             inserted, updated = sum(r.i for r in moved), sum(r.u for r in moved)
             if moved:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchmart.operators.flatten import STAGING_COLUMNS, flatten_records
-from launchmart.sources.bronze_store import BronzeStore
+from launchmart.sources.bronze_store import COMPRESSION, BronzeStore
 from launchmart.sources.pages import (
     PAGES_TABLE_SCHEMA,
     RECORD_COUNT_SCHEMA,
@@ -54,7 +54,7 @@ def ingest_batch(store: BronzeStore, pages: DataFrame, batch_id: int) -> None:
     spark = pages.sparkSession
     rows, rejected = flatten_batch(pages)
     staging_path = f"{store.root}/staging/batch_id={batch_id}"
-    rows.write.mode("overwrite").parquet(staging_path)
+    rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(staging_path)
     rejected.write.mode("overwrite").parquet(f"{store.root}/rejected/batch_id={batch_id}")
     for r in spark.read.parquet(f"{store.root}/rejected/batch_id={batch_id}").limit(20).collect():
         log.warning("batch %d: page %s (landed %s) does not parse", batch_id, r.source_file, r.landed_at)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from launchmart.operators.flatten import STAGING_COLUMNS
+from launchmart.session import checkpoint_root
 from launchmart.sources import bronze_store
 from launchmart.sources.bronze_store import BronzeStore
 
@@ -63,3 +67,15 @@ def test_a_load_writes_only_the_launches_it_changes(spark, tmp_dir, monkeypatch)
     assert [(r.rows_inserted, r.rows_updated) for r in loads] == [(0, 2), (0, 2), (0, 3), (0, 3)]
     found = sorted((r.launch_id, r.last_updated, r.name) for r in store.current().where("last_updated is distinct from '2000'").fillna("").collect())
     assert found == [("a", "", "old"), ("a", "2011", "2011"), ("a", "2011", "2011"), ("new", "2011", "2011")] and store.current().count() == 54
+
+
+def test_a_load_keeps_little_beside_bronze(spark, tmp_dir):
+    """What a load leaves on disk, its intermediate results included, is a small multiple of the launches; they are made up."""
+    made_up = {"launch_id": F.sha2(F.col("id").cast("string"), 224), "last_updated": F.lit("2020")}
+    launches = spark.range(30_000).select(*[made_up.get(c, F.lit(f"the same long {c} " * 3)).alias(c) for c in STAGING_COLUMNS])
+    on_disk = lambda *roots: sum(f.stat().st_size for root in roots for f in Path(root).rglob("*") if f.is_file())
+    kept = checkpoint_root(spark).removeprefix("file:")
+    before = on_disk(kept)
+    store = BronzeStore(spark, f"{tmp_dir}/store", buckets=2)
+    assert store.load(launches, "all").rows_inserted == 30_000
+    assert on_disk(kept, store.root) - before < 4 * on_disk(store.bronze_root)
