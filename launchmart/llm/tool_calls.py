@@ -10,7 +10,8 @@ by another call of its own message, so the turns order most calls already, and o
 that refer to calls beside them need a ``level``: one above the highest level they
 refer to, 0 without such. ``turn``, ``level`` and ``place`` sort the calls of a
 conversation, however long it is. References in a circle or to a later message leave
-``level`` null.
+``level`` null. A call that refers to one whose result never came, or came only after the
+message that uses it, has status ``no input``.
 
 Arguments are validated against the tools' schemas, and every linked call is written as
 one canonical JSON record (keys sorted, no spaces). One row per call keeps long
@@ -69,17 +70,20 @@ def levels(calls: Column) -> Column:
     return F.aggregate(calls, F.transform(calls, lambda _: F.lit(None).cast("int")), step)
 
 
-def references(calls: DataFrame) -> DataFrame:
-    """For calls that refer to others of their conversation: ``refers_to``, and their ``depth`` in the message (null if they can't be ordered)."""
-    targets = calls.where("not again and call_id is not null").select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"))
+def references(calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """For calls that refer to others of their conversation: ``refers_to``, their ``depth`` in the message (null if they can't
+    be ordered), and whether a result that they refer to is ``lacking``. ``answers`` has the turn of each call's result."""
+    targets = calls.where("not again and call_id is not null").join(answers, ["conv_id", "call_id"], "left")
+    targets = targets.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"), "answered")
     found = calls.where(F.size("needs") > 0).select("conv_id", "turn", "place", "call_id", F.explode("needs").alias("needed")).join(targets, ["conv_id", "needed"])
     beside = F.collect_set(F.when(F.col("needed_turn") == F.col("turn"), F.col("needed")))
-    found = found.groupBy("conv_id", "turn", "place", "call_id").agg(F.collect_set("needed").alias("refers_to"), beside.alias("needs"), F.max(F.col("needed_turn") > F.col("turn")).alias("early"))
+    came = F.coalesce((F.col("answered") > F.col("needed_turn")) & ((F.col("needed_turn") == F.col("turn")) | (F.col("answered") < F.col("turn"))), F.lit(False))
+    found = found.groupBy("conv_id", "turn", "place", "call_id").agg(F.collect_set("needed").alias("refers_to"), beside.alias("needs"), F.max(F.col("needed_turn") > F.col("turn")).alias("early"), F.max(~came).alias("lacking"))
     found = stored(found, "call-references")
     messages = found.where((F.size("needs") > 0) & F.col("call_id").isNotNull()).groupBy("conv_id", "turn").agg(F.collect_list(F.struct("call_id", "needs")).alias("calls"))
     ranked = messages.select("conv_id", "turn", F.explode(F.arrays_zip(F.col("calls.call_id").alias("call_id"), levels(F.col("calls")).alias("level"))).alias("c")).select("conv_id", "turn", "c.*")
     depth = F.when(~F.col("early"), F.when(F.size("needs") == 0, F.lit(0)).otherwise(F.col("level")))
-    return found.join(ranked, ["conv_id", "turn", "call_id"], "left").select("conv_id", "turn", "place", "refers_to", depth.alias("depth"))
+    return found.join(ranked, ["conv_id", "turn", "call_id"], "left").select("conv_id", "turn", "place", "refers_to", "lacking", depth.alias("depth"))
 
 
 def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -92,8 +96,9 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     numbered = stored(named.withColumn("again", F.row_number().over(first) > 1), "tool-calls")
     result = F.from_json("text", RESULT)
     results = rows.where(F.col("role") == "tool").select("conv_id", "turn", result.alias("r")).where("r.tool_call_id is not null")
+    answers = results.groupBy("conv_id", F.col("r.tool_call_id").alias("call_id")).agg(F.min("turn").alias("answered"))
     results = results.groupBy("conv_id", F.col("r.tool_call_id").alias("call_id")).agg(F.min(F.struct("turn", "r.content")).alias("result"))
-    joined = numbered.join(results, ["conv_id", "call_id"], "left").join(references(numbered), ["conv_id", "turn", "place"], "left")
+    joined = numbered.join(results, ["conv_id", "call_id"], "left").join(references(numbered, answers), ["conv_id", "turn", "place"], "left")
     joined = joined.withColumn("level", F.when(F.col("refers_to").isNull(), F.lit(0)).otherwise(F.col("depth")))
     joined = joined.withColumn("faults", faults(F.col("arguments"), F.col("name"), F.coalesce("refers_to", F.array().cast("array<string>")), schemas))
     status = (
@@ -102,6 +107,7 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         .when(F.size("faults") > 0, "invalid arguments")
         .when(F.col("level").isNull(), "unordered")
         .when(F.col("result").isNull() | (F.col("result.turn") <= F.col("turn")), "no result")
+        .when(F.col("lacking"), "no input")
         .otherwise("linked")
     )
     body = F.to_json(F.struct(F.col("arguments"), F.col("call_id").alias("id"), "name", F.col("result.content").alias("result")))

@@ -150,6 +150,16 @@ def test_order_of_tool_calls(spark):
     assert link_calls(messages.limit(0), schemas).count() == 0
 
 
+def test_a_result_that_never_came_is_no_input(spark):
+    """Made-up calls: b has no result, and that of d comes after the message that uses it."""
+    schemas = {"say": {"properties": {"text": "string"}, "required": []}}
+    ask = lambda i, text: json.dumps({"tool_calls": [{"id": i, "name": "say", "arguments": {"text": text}}]})
+    rows = [(0, "assistant", ask("a", "hello")), (2, "assistant", ask("b", "$a")), (4, "assistant", ask("c", "$b")), (6, "assistant", ask("d", "$c")), (7, "assistant", ask("e", "$d"))]
+    rows += [(t, "tool", json.dumps({"tool_call_id": i, "content": "done"})) for t, i in ((1, "a"), (5, "c"), (8, "d"), (9, "e"))]
+    found = link_calls(spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn long, role string, text string"), schemas)
+    assert {r.call_id: r.status for r in found.collect()} == {"a": "linked", "b": "no result", "c": "no input", "d": "linked", "e": "no input"}
+
+
 def test_nearest_examples_equal_brute_force():
     """Random sparse vectors in many blocks, with repeated ones for ties."""
     rng = np.random.default_rng(5)
