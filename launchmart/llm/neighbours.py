@@ -4,9 +4,10 @@ Equal vectors are one node; only the few smallest ids of a node can be among the
 nearest, so a vector that many rows repeat costs as much as any other.
 
 Build: random projection trees, whose cuts are fitted on at most SAMPLE vectors,
-put nodes into leaves. Leaves that still hold more than LEAF nodes, as those of very
-many close vectors do, are halved along further directions until none is left. Each
-leaf links its nodes to their nearest. Then, round by round, every node introduces
+put nodes into leaves; smaller leaves come with more trees, so that a node meets about
+as many others at any size. Leaves that still hold more than LEAF nodes, as those of
+very many close vectors do, are halved along further directions until none is left.
+Each leaf links its nodes to their nearest. Then, round by round, every node introduces
 its neighbours and reverse neighbours to one another through Spark joins, and each
 keeps the DEGREE nearest that it has met, until a round changes few links.
 
@@ -30,7 +31,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -46,6 +47,8 @@ MET = 6
 SETTLED = 0.02
 WIDTH = 256
 EXPAND = 40
+#: A node's neighbours, nearest first, and their distances.
+LINKS = "node long, others array<long>, far array<float>"
 
 
 def matrix(column: pa.Array | pd.Series, kind: str) -> np.ndarray:
@@ -76,27 +79,69 @@ def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str, kind: str) -
     return rows.where(F.length("vector") == (usual["n"] if usual else 0))
 
 
-def nearest_of(points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of each point's ``k`` nearest others."""
-    points = points - points.mean(axis=0) if len(points) else points
-    square = (points**2).sum(axis=1)
-    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * points @ points.T, 0))
-    np.fill_diagonal(apart, np.inf)
-    k = min(k, len(points) - 1)
-    near = np.argpartition(apart, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(points), 0), dtype=np.int64)
-    return ids[near], np.take_along_axis(apart, near, axis=1)
+def nearest_of(points: np.ndarray, here: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and distances of each point's ``k`` nearest others in its group.
+
+    ``points`` has the axes group, place and component; ``here`` says which places are taken.
+    """
+    taken = here[:, :, None]
+    points = np.where(taken, points - points.sum(axis=1, keepdims=True, where=taken) / np.maximum(taken.sum(axis=1, keepdims=True), 1), 0)
+    square = (points**2).sum(axis=2)
+    apart = points @ points.swapaxes(1, 2)
+    apart *= -2
+    apart += square[:, :, None]
+    apart += np.where(here, square, np.inf)[:, None, :]
+    own = np.arange(points.shape[1])
+    apart[:, own, own] = np.inf
+    k = min(k, len(own) - 1)
+    near = np.argpartition(apart, k - 1, axis=2)[:, :, :k] if k > 0 else np.zeros((*here.shape, 0), dtype=np.int64)
+    return near, np.sqrt(np.maximum(np.take_along_axis(apart, near, axis=2), 0)).astype(np.float32)
+
+
+def shortest(node: np.ndarray, other: np.ndarray, far: np.ndarray, k: int) -> pa.RecordBatch:
+    """One row of LINKS per node with its ``k`` nearest others, nearest first, from links that may repeat."""
+    order = np.lexsort((far, other, node))
+    node, other, far = node[order], other[order], far[order]
+    once = np.ones(len(node), dtype=bool)
+    once[1:] = (node[1:] != node[:-1]) | (other[1:] != other[:-1])
+    node, other, far = node[once], other[once], far[once]
+    order = np.lexsort((other, far, node))
+    node, other, far = node[order], other[order], far[order]
+    nodes, starts, counts = np.unique(node, return_index=True, return_counts=True)
+    kept = np.arange(len(node)) - np.repeat(starts, counts) < k
+    ends = pa.array(np.concatenate([[0], np.cumsum(np.minimum(counts, k))]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(c[kept], t)) for c, t in ((other, pa.int64()), (far, pa.float32()))]
+    return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), *lists], ["node", "others", "far"])
+
+
+def keep_nearest(links: DataFrame, k: int) -> DataFrame:
+    """One row per node with its ``k`` nearest others, from rows of LINKS that may repeat nodes and others."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, far = batch.column(1).flatten().flatten()
+            node = np.repeat(np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths()), others.value_lengths())
+            yield shortest(node, others.flatten().to_numpy(), far.flatten().to_numpy(), k)
+
+    return links.groupBy("node").agg(F.collect_list(F.struct("others", "far")).alias("lists")).mapInArrow(merge, LINKS)
 
 
-def keep_nearest(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest targets of each node among repeated (node, other, far) rows."""
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("far", "other"))
-    return edges.repartition("node").groupBy("node", "other").agg(F.min("far").alias("far")).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+def both_ways(graph: DataFrame) -> DataFrame:
+    """Each node's neighbours and the REVERSE nearest nodes that have it as theirs, as ``node`` and ``others``."""
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths())
+            yield shortest(batch.column(1).flatten().to_numpy(), node, batch.column(2).flatten().to_numpy(), REVERSE)
 
+    back = keep_nearest(graph.mapInArrow(turn, LINKS), REVERSE)
+    return graph.union(back).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
 
-def fit_trees(sample: np.ndarray, depth: int, seed: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
-    """Random projection trees that halve the sample ``depth`` times: a direction per level and the middle of each part."""
+
+def fit_trees(sample: np.ndarray, depth: int, count: int, seed: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """``count`` random projection trees that halve the sample ``depth`` times: a direction per level and the middle of each part."""
     rng, trees = np.random.default_rng(seed), []
-    for _ in range(TREES if depth else 1):
+    for _ in range(count if depth else 1):
         side, cuts = np.zeros(len(sample), dtype=np.int64), []
         for _ in range(depth):
             direction = sample[rng.integers(len(sample))] - sample[rng.integers(len(sample))]
@@ -136,9 +181,13 @@ def small_leaves(dealt: DataFrame, kind: str, seed: int) -> DataFrame:
 
 
 def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, kind: str, seed: int) -> DataFrame:
-    """Links inside the leaves of random projection trees."""
+    """Rows of LINKS inside the leaves of random projection trees.
+
+    Every node meets about TREES * LEAF others at any size: smaller leaves come with more trees.
+    """
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
-    trees = fit_trees(sample, min(depth, int(np.log2(len(sample) / 8)) if len(sample) > 8 else 0), seed)
+    count = round(TREES * LEAF * 2**depth / max(total, 1)) if depth else 1
+    trees = fit_trees(sample, min(depth, int(np.log2(len(sample) / 8)) if len(sample) > 8 else 0), count, seed)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +199,13 @@ def leaf_edges(nodes: DataFrame, sample: np.ndarray, total: int, kind: str, seed
                 found.append(side * len(trees) + t)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(np.array(found).T), pa.list_(pa.int64()))], ["node", "point", "leaves"])
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["node"].to_numpy()
-        other, far = nearest_of(matrix(rows["point"], kind), ids, DEGREE)
-        return pd.DataFrame({"node": np.repeat(ids, other.shape[1]), "other": other.ravel(), "far": far.ravel()})
+    def link(leaf: pa.Table) -> pa.Table:
+        ids, points = leaf["node"].to_numpy(), matrix(leaf["point"].combine_chunks(), kind)
+        near, far = nearest_of(points[None], np.ones((1, len(ids)), dtype=bool), DEGREE)
+        return pa.Table.from_batches([shortest(np.repeat(ids, near.shape[2]), ids[near].ravel(), far.ravel(), DEGREE)])
 
     dealt = stored(nodes.mapInArrow(leaves, "node long, point binary, leaves array<long>"), "leaves").select("node", "point", F.explode("leaves").alias("leaf"))
-    return small_leaves(dealt, kind, seed).groupBy("leaf").applyInPandas(link, "node long, other long, far float")
+    return small_leaves(dealt, kind, seed).groupBy("leaf").applyInArrow(link, LINKS)
 
 
 def build_graph(nodes: DataFrame, kind: str, seed: int = 5) -> DataFrame:
@@ -167,25 +216,33 @@ def build_graph(nodes: DataFrame, kind: str, seed: int = 5) -> DataFrame:
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for group in batch.column(0).to_pylist():
-                ids = np.array([g["other"] for g in group], dtype=np.int64)
-                other, far = nearest_of(matrix(pd.Series([g["point"] for g in group], dtype=object), kind), ids, MET)
-                out.append((np.repeat(ids, other.shape[1]), other.ravel(), far.ravel()))
-            columns = [np.concatenate(c) if out else np.zeros(0) for c in zip(*out)] if out else [np.zeros(0)] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(np.float32))], ["node", "other", "far"])
+            found = []
+            for groups in (batch.column(0).slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                size = groups.value_lengths().to_numpy()
+                here = np.arange(size.max()) < size[:, None]
+                others, points, reach = groups.flatten().flatten()
+                flat = matrix(points, kind)
+                ids, reaches, places = np.zeros(here.shape, dtype=np.int64), np.zeros(here.shape, dtype=np.float32), np.zeros((*here.shape, flat.shape[1]))
+                ids[here], reaches[here], places[here] = others.to_numpy(), reach.to_numpy(), flat
+                near, far = nearest_of(places, here, MET)
+                closer = here[:, :, None] & np.isfinite(far) & (far <= reaches[:, :, None])
+                group, place, _ = np.nonzero(closer)
+                found.append((ids[group, place], ids[group, near[closer]], far[closer]))
+            if found:
+                yield shortest(*(np.concatenate(c) for c in zip(*found)), DEGREE)
 
     changed = 1.0
     while changed > SETTLED:
-        back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "far")
-        met = graph.union(keep_nearest(back, REVERSE)).select("node", "other").distinct()
-        known = met.join(nodes.select(F.col("node").alias("other"), "point"), "other")
-        groups = known.groupBy("node").agg(F.collect_list(F.struct("other", "point")).alias("met")).select("met")
-        closer = stored(keep_nearest(graph.union(groups.mapInArrow(introduce, "node long, other long, far float")), DEGREE), "graph")
-        changed = closer.join(graph, ["node", "other"], "left_anti").count() / max(closer.count(), 1)
+        reach = F.when(F.size("far") == DEGREE, F.element_at("far", -1)).otherwise(F.lit(float("inf"))).cast("float")
+        reaching = nodes.join(graph.select("node", reach.alias("reach")), "node", "left").select(F.col("node").alias("other"), "point", F.coalesce("reach", F.lit(float("inf")).cast("float")).alias("reach"))
+        known = both_ways(graph).select("node", F.explode("others").alias("other")).join(reaching, "other")
+        groups = known.groupBy("node").agg(F.collect_list(F.struct("other", "point", "reach")).alias("met")).select("met")
+        closer = stored(keep_nearest(graph.union(groups.mapInArrow(introduce, LINKS)), DEGREE), "graph")
+        before = closer.join(graph.select("node", F.col("others").alias("before")), "node", "left")
+        new = F.size(F.array_except("others", F.coalesce("before", F.array().cast("array<long>"))))
+        changed = before.select(F.coalesce(F.sum(new) / F.sum(F.size("others")), F.lit(0.0))).first()[0]
         graph = closer
-    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "far")
-    return stored(graph.union(keep_nearest(back, REVERSE)).groupBy("node").agg(F.collect_set("other").alias("others")), "graph")
+    return stored(both_ways(graph), "graph")
 
 
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, kind: str, width: int = WIDTH) -> DataFrame:
@@ -207,17 +264,22 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, kind: str, wi
             one, two = (matrix(batch.column(i), kind) for i in (2, 3))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.sqrt(((one - two) ** 2).sum(axis=1)).astype(np.float32))], ["query", "node", "far"])
 
-    seen = stored(queries.mapInArrow(enter, "query long, node long, far float").withColumn("done", F.lit(False)), "search")
-    while True:
-        best = seen.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))).where(F.col("rank") <= width).where("not done")
-        turn = stored(best.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))).where(F.col("rank") <= EXPAND).select("query", "node"), "search-turn")
-        if turn.isEmpty():
-            break
-        met = turn.join(graph, "node").select("query", F.explode("others").alias("node")).distinct().join(seen.select("query", "node"), ["query", "node"], "left_anti")
-        new = met.join(nodes, "node").join(queries, "query").select("query", "node", "point", "sought").mapInArrow(measure, "query long, node long, far float")
-        marked = seen.join(turn.withColumn("now", F.lit(True)), ["query", "node"], "left").select("query", "node", "far", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done"))
-        seen = stored(marked.union(new.withColumn("done", F.lit(False))), "search")
-    return seen.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "node"))).where(F.col("rank") <= width).select("query", "node")
+    def state(near: Column, seen: Column) -> list[Column]:
+        """The ``width`` nearest nodes (far, node, done), all nodes met, and the nodes to look at next."""
+        best = F.slice(F.sort_array(near), 1, width)
+        return [F.col("query"), best.alias("near"), seen.alias("seen"), F.slice(F.filter(best, lambda n: ~n["done"]), 1, EXPAND)["node"].alias("turn")]
+
+    first = queries.mapInArrow(enter, "query long, node long, far float").groupBy("query").agg(F.collect_list(F.struct("far", "node", F.lit(False).alias("done"))).alias("near"))
+    found = stored(first.select(*state(F.col("near"), F.col("near.node"))), "search")
+    while not found.where(F.size("turn") > 0).isEmpty():
+        met = found.select("query", F.explode("turn").alias("node")).join(graph, "node").groupBy("query").agg(F.flatten(F.collect_list("others")).alias("others"))
+        new = met.join(found.select("query", "seen"), "query").select("query", F.explode(F.array_except("others", "seen")).alias("node"))
+        far = new.join(nodes, "node").join(queries, "query").select("query", "node", "point", "sought").mapInArrow(measure, "query long, node long, far float")
+        added = far.groupBy("query").agg(F.collect_list(F.struct("far", "node", F.lit(False).alias("done"))).alias("added"))
+        looked = F.transform("near", lambda n: F.struct(n["far"].alias("far"), n["node"].alias("node"), (n["done"] | F.array_contains("turn", n["node"])).alias("done")))
+        more = F.coalesce("added", F.array().cast("array<struct<far:float,node:long,done:boolean>>"))
+        found = stored(found.join(added, "query", "left").select(*state(F.concat(looked, more), F.concat("seen", more["node"]))), "search")
+    return found.select("query", F.explode("near.node").alias("node"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -143,6 +143,25 @@ def test_close_vectors_are_told_apart(spark, monkeypatch):
     assert asked == 400 and right >= 0.9 * asked
 
 
+def test_work_grows_with_the_vectors(spark, monkeypatch):
+    """Five times the vectors store about five times the rows, although they fill many more leaves."""
+    monkeypatch.setattr(neighbours, "LEAF", 300)
+    store, rows = neighbours.stored, []
+
+    def counted(df, purpose):
+        kept = store(df, purpose)
+        rows[-1] += kept.count()
+        return kept
+
+    monkeypatch.setattr(neighbours, "stored", counted)
+    points = np.random.default_rng(6).normal(size=(5000, 32)).astype(np.float32)
+    for n in (1000, 5000):
+        rows.append(0)
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points[:n])], "vec_id long, embedding array<float>")
+        assert nearest_vectors(vectors, F.col("vec_id") % 100 == 0).count() == n // 10
+    assert rows[1] <= 1.2 * 5 * rows[0]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_pipeline_packs_what_it_keeps(spark, request, folder):
     import corpus_pipeline
